@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) stating what the batch queries return.
+
+Each statement runs over the tables registered as views under their own names
+(``ticks``, ``pairs``, ``tick_log``, ...).  They use the other form of the
+price-move formula (last price minus baseline, found by ranking a key's ticks)
+so that a match is an independent check.
+"""
+
+REFERENCE_SQL: dict[str, str] = {}
