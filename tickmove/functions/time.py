@@ -13,12 +13,12 @@ def floor_div(col: Column, n: int) -> Column:
     return F.call_function("div", col - F.pmod(col, F.lit(n)), F.lit(n))
 
 
-def event_time(ms: Column = F.col("timestamp_ms")) -> Column:
+def event_time(ms: Column | None = None) -> Column:
     """The UTC instant ``ms`` milliseconds after the epoch.
 
     The result is an instant, so the session time zone does not change it.
     """
-    return F.timestamp_millis(ms)
+    return F.timestamp_millis(F.col("timestamp_ms") if ms is None else ms)
 
 
 def ntz_epoch_ms(ts: Column) -> Column:

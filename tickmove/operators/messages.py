@@ -17,10 +17,15 @@ TICK_COLUMNS = ["partition", "offset", "key", "id", "timestamp_ms", "ccy", "pric
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """One typed row per message, with ``status``; fields are null unless status is ``ok``."""
+    """One typed row per message, with ``status``; fields are null unless status is ``ok``.
+
+    ``key`` is the key bytes read as UTF-8 text; the untouched bytes stay in
+    ``key_bytes`` and ``value`` for messages that must be kept as they came.
+    """
     doc = payload.parse(F.col("value"))
     parsed = messages.select(
-        "partition", "offset", "value", F.col("key").cast("string").alias("key"), doc.alias("_doc"),
+        "partition", "offset", "value", F.col("key").alias("key_bytes"),
+        F.col("key").cast("string").alias("key"), doc.alias("_doc"),
         *[c for c in messages.columns if c not in ("partition", "offset", "key", "value")],
     )
     status = payload.status(F.col("value"), F.col("_doc"))

@@ -53,17 +53,10 @@ def _order_col(cols: Sequence[str]) -> Column:
 
 
 def arrival_bucket(arrival: Sequence[str]) -> Column:
-    """Scan buckets along the arrival order: ranges of ``seq``, or of offsets per partition."""
-    if tuple(arrival) == TICK_ARRIVAL:
-        return scan.bucket_of("seq", scan.SEQ_BUCKET)
-    if tuple(arrival) == LOG_ARRIVAL:
+    """Scan buckets along the arrival order: offsets per log partition, else ranges of its first column."""
+    if tuple(arrival[:2]) == LOG_ARRIVAL:
         return F.struct(F.col("partition"), scan.bucket_of("offset", scan.OFFSET_BUCKET))
-    raise ValueError(f"no bucketing known for arrival order {arrival}")
-
-
-def _copy_column(arrival: Sequence[str]) -> str | None:
-    """Typed ticks may hold exact copies sharing a ``seq``; log positions are unique."""
-    return "seq" if tuple(arrival) == TICK_ARRIVAL else None
+    return scan.bucket_of(arrival[0], scan.SEQ_BUCKET)
 
 
 def with_windows(df: DataFrame, spec: Hopping, time_col: str = "timestamp_ms") -> DataFrame:
@@ -169,8 +162,10 @@ def arrival_windows(
     that first arrival's own price.
     """
     order = _order_col(arrival)
+    # Rows tying on the whole arrival order are copies of one tick: typed
+    # ticks sharing a seq are identical, and other orders end in tie-breaks.
     with_prev = scan.previous_values(
-        valid, ["key"], list(arrival), arrival_bucket(arrival), ["price"], drop_copies_of=_copy_column(arrival)
+        valid, ["key"], list(arrival), arrival_bucket(arrival), ["price"], drop_copies=True
     )
     pane_aggs = [
         F.min_by(F.coalesce("prev_price", "price"), order).alias("first_base"),
@@ -225,7 +220,7 @@ def tick_delta(valid: DataFrame, arrival: Sequence[str] = TICK_ARRIVAL) -> DataF
         ["timestamp_ms", *arrival],
         scan.bucket_of("timestamp_ms", scan.TIME_BUCKET_MS),
         ["price"],
-        drop_copies_of=_copy_column(arrival),
+        drop_copies=True,
     )
     prev = F.coalesce("prev_price", "price")
     return with_prev.withColumn("prev_price", prev).withColumn("delta", F.col("price") - F.col("prev_price"))

@@ -72,7 +72,7 @@ def previous_values(
     bucket: Column,
     values: Sequence[str],
     prefix: str = "prev_",
-    drop_copies_of: str | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add ``prefix + v`` for each ``v``: its value on the previous row in ``order``.
 
@@ -81,10 +81,9 @@ def previous_values(
     be non-decreasing in ``order`` within a series, for example
     ``bucket_of(order[0], width)``.
 
-    With ``drop_copies_of`` set, a row whose value of that column equals the
-    previous row's is dropped as a copy; copies must agree on every column
-    and sort next to each other, which holds when that column is the last
-    ``order`` column.
+    With ``drop_copies``, a row equal to the previous row on every ``order``
+    column is dropped as a copy, so callers must only use it where rows that
+    tie on the order are interchangeable.
     """
     local = _local(keys, order)
     src = df.withColumn(_BUCKET, bucket)
@@ -92,10 +91,10 @@ def previous_values(
         "*",
         F.lag(F.lit(1)).over(local).isNull().alias("_first"),
         *[F.lag(v).over(local).alias(f"_local_{v}") for v in values],
-        *([F.lag(drop_copies_of).over(local).alias("_prev_copy")] if drop_copies_of else []),
+        *([F.lag(F.struct(*order)).over(local).alias("_prev_order")] if drop_copies else []),
     )
-    if drop_copies_of:
-        scanned = scanned.where(F.col("_prev_copy").isNull() | (F.col("_prev_copy") != F.col(drop_copies_of)))
+    if drop_copies:
+        scanned = scanned.where(~F.col("_prev_order").eqNullSafe(F.struct(*order)))
     carries = _bucket_tails(scanned, keys, order).select(
         *keys, _BUCKET, F.lag("_tail").over(_across(keys)).alias("_carry")
     )

@@ -50,8 +50,9 @@ def valid_ticks(ticks: DataFrame, pairs: DataFrame) -> DataFrame:
     return checked.where(F.col("ccy").isNull() | F.col("listed")).select(*columns)
 
 
-def tick_reason(listed: Column = F.col("listed")) -> Column:
-    """The first reason a typed tick row is unusable, or null."""
+def tick_reason(listed: Column | None = None) -> Column:
+    """The first reason a typed tick row is unusable, or null (``listed`` flags a known ccy)."""
+    listed = F.col("listed") if listed is None else listed
     return (
         F.when(F.col("ccy").isNotNull() & listed.isNull(), F.lit("unknown_ccy"))
         .when(F.col("timestamp_ms").isNull(), F.lit("missing_timestamp"))

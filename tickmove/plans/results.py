@@ -15,7 +15,7 @@ from tickmove.spec import PRODUCTION
 LOOKUP_KEY = "zor_usd"
 LOOKUP_START_MS = 1_738_542_120_000
 # Default batch for reading the table as it stood part-way through.
-AS_OF_BATCH = 10_000
+AS_OF_BATCH = 2_048
 
 
 def _updates(spark: SparkSession, tables_dir: str) -> DataFrame:

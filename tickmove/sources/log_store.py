@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmove.operators import messages, scan
-from tickmove.sources.tables import MESSAGES
 
 
 def publish(spark: SparkSession, encoded: DataFrame, out_dir: str, partitions: int) -> DataFrame:
@@ -59,12 +58,11 @@ def write_split(spark: SparkSession, reasoned: DataFrame, out_dir: str) -> DataF
     The decoded log is checkpointed to the shared folder first, so both tables
     are written from one read and decode of the input.  Returns the quarantine.
     """
-    kept = reasoned.select(*MESSAGES.fieldNames(), *[c for c in messages.DECODED_COLUMNS if c not in MESSAGES.fieldNames()], "reject_reason")
-    kept = kept.checkpoint(eager=True)
+    kept = reasoned.select("key_bytes", "value", *messages.DECODED_COLUMNS, "reject_reason").checkpoint(eager=True)
     accepted = kept.where(F.col("reject_reason").isNull()).select(*messages.TICK_COLUMNS)
     accepted.write.mode("errorifexists").parquet(f"{out_dir}/ticks")
     rejected = kept.where(F.col("reject_reason").isNotNull()).select(
-        "partition", "offset", "key", "value", "reject_reason"
+        "partition", "offset", F.col("key_bytes").alias("key"), "value", "reject_reason"
     )
     rejected.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return spark.read.schema(rejected.schema).parquet(f"{out_dir}/quarantine")
