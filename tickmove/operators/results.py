@@ -20,16 +20,15 @@ RESULT_COLUMNS = ["key", "window_start_ms", "window_end_ms", "difference"]
 START_BUCKET_MS = 3_600_000
 
 
-def current(updates: DataFrame) -> DataFrame:
-    """One row per ``(key, window_start_ms)``: the values of its greatest ``batch_id``.
+def current(updates: DataFrame, values: tuple[str, ...] = ("window_end_ms", "difference")) -> DataFrame:
+    """One row per ``(key, window_start_ms)``: the ``values`` of its greatest ``batch_id``.
 
-    Two ``max_by`` aggregates on fixed-width buffers keep this a hash aggregate
-    with a map-side partial step.  Copies within a batch agree, so ties on
-    ``batch_id`` are harmless.
+    One ``max_by`` per column on fixed-width buffers keeps this a hash
+    aggregate with a map-side partial step.  Copies within a batch agree, so
+    ties on ``batch_id`` are harmless.
     """
     return updates.groupBy("key", "window_start_ms").agg(
-        F.max_by("window_end_ms", "batch_id").alias("window_end_ms"),
-        F.max_by("difference", "batch_id").alias("difference"),
+        *[F.max_by(v, "batch_id").alias(v) for v in values]
     )
 
 
