@@ -22,20 +22,12 @@ def decode(messages: DataFrame) -> DataFrame:
     ``key`` is the key bytes read as UTF-8 text; the untouched bytes stay in
     ``key_bytes`` and ``value`` for messages that must be kept as they came.
     """
-    doc = payload.parse(F.col("value"))
-    parsed = messages.select(
-        "partition", "offset", "value", F.col("key").alias("key_bytes"),
-        F.col("key").cast("string").alias("key"), doc.alias("_doc"),
-        *[c for c in messages.columns if c not in ("partition", "offset", "key", "value")],
+    renamed = messages.select(
+        *[c for c in messages.columns if c != "key"],
+        F.col("key").alias("key_bytes"),
+        F.col("key").cast("string").alias("key"),
     )
-    status = payload.status(F.col("value"), F.col("_doc"))
-    fields = payload.decoded_fields(F.col("_doc"))
-    ok = status == F.lit("ok")
-    return parsed.select(
-        "*",
-        status.alias("status"),
-        *[F.when(ok, fields[c]).alias(c) for c in ("id", "timestamp_ms", "ccy", "price")],
-    ).drop("_doc")
+    return payload.decode(renamed, "value")
 
 
 def with_reasons(decoded: DataFrame, pairs: DataFrame) -> DataFrame:
