@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the batch queries return.
+"""SQL oracles (DuckDB dialect) stating what the batch queries return.
 
 Each statement runs over the tables registered as views under their own names
 (``ticks``, ``pairs``, ``tick_log``, ``events``, ...).  They rank each key's
@@ -264,7 +264,7 @@ EVENTS_SIX_HOUR_DIFFERENCE = f"WITH {EVENT_TICKS}, {_event_difference(21600, 360
 EVENTS_UNEVEN_DIFFERENCE = f"WITH {EVENT_TICKS}, {_event_difference(10000, 3000, order=EVENT_ORDER)} SELECT key, window_start_ms, window_end_ms, difference FROM diff"
 EVENTS_PRICE_DIFFERENCE_ARRIVAL = f"WITH {DELAYED_EVENT_TICKS}, {_arrival_difference(600, 60, order="seq, timestamp_ms, price")} SELECT key, window_start_ms, window_end_ms, difference FROM diff"
 
-REFERENCE_SQL: dict[str, str] = {
+SQL_ORACLES: dict[str, str] = {
     "price_difference": PRICE_DIFFERENCE,
     "price_difference_test_settings": PRICE_DIFFERENCE_TEST_SETTINGS,
     "tumbling_difference": TUMBLING_DIFFERENCE,
