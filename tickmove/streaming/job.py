@@ -92,9 +92,16 @@ def start_to_table(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*columns)
-        result_store.write_batch(rows, table_dir, batch_id)
-        if consumer is not None:
+        if consumer is None:
+            result_store.write_batch(rows, table_dir, batch_id)
+            return
+        # Two readers of one micro-batch: keep it so the state function runs once.
+        rows = rows.persist()
+        try:
+            result_store.write_batch(rows, table_dir, batch_id)
             consumer(rows, batch_id)
+        finally:
+            rows.unpersist()
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     if query_name:
