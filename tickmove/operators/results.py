@@ -75,3 +75,17 @@ def steady_windows(results: DataFrame, n: int) -> DataFrame:
     ranked = scan.row_numbers(results, ["key"], ["window_start_ms"], bucket, out="_rn", count_out="_n")
     keep = (F.col("_rn") > n) & (F.col("_rn") < F.col("_n") - n)
     return ranked.where(keep).select(*[c for c in results.columns])
+
+
+def largest_moves(results: DataFrame, k: int) -> DataFrame:
+    """Per key, the ``k`` windows with the largest absolute move, ranked 1..k.
+
+    Ties go to the earlier window.  Spark plans the rank filter as a
+    per-group limit applied before the shuffle, so each task forwards at most
+    ``k`` rows per key.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("key").orderBy(F.abs("difference").desc(), F.col("window_start_ms").asc())
+    ranked = results.withColumn("rank", F.row_number().over(w))
+    return ranked.where(F.col("rank") <= k)

@@ -68,16 +68,20 @@ def tick_row_reasons(ticks: DataFrame, pairs: DataFrame) -> DataFrame:
     return with_listed_flag(one_per_seq, pairs).select("seq", tick_reason().alias("reject_reason"))
 
 
-def drop_redelivered(valid: DataFrame) -> DataFrame:
-    """Keep the first arrival (lowest ``seq``) of each non-null tick id per key.
+def drop_redelivered(valid: DataFrame, arrival: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Keep the first arrival of each non-null tick id per key.
 
-    Ticks without an id are all kept.  Running it twice changes nothing.
+    Arrival is ``seq`` for typed ticks, ``(partition, offset)`` for log
+    messages.  Ticks without an id are all kept.  Running it twice changes
+    nothing.  Grouping is by (key, id), whose groups hold one tick and its
+    redeliveries, so no group grows with a hot key.
     """
+    order = F.col(arrival[0]) if len(arrival) == 1 else F.struct(*arrival)
     with_id = (
         valid.where(F.col("id").isNotNull())
         .groupBy("key", "id")
-        .agg(F.min_by(F.struct(*[c for c in valid.columns if c not in ("key", "id")]), F.col("seq")).alias("t"))
+        .agg(F.min_by(F.struct(*[c for c in valid.columns if c not in ("key", "id")]), order).alias("t"))
         .select("key", "id", "t.*")
     )
-    without_id = valid.where(F.col("id").isNull()).dropDuplicates(["seq"])
+    without_id = valid.where(F.col("id").isNull()).dropDuplicates(list(arrival))
     return with_id.select(*valid.columns).unionByName(without_id.select(*valid.columns))

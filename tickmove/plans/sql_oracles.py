@@ -225,6 +225,19 @@ SELECT key, window_start_ms, window_start_ms + 600000 AS window_end_ms,
                               WHERE k.key = win.key AND k.timestamp_ms < win.window_start_ms), first_price) AS DECIMAL(38,8)) AS difference
 FROM win"""
 
+PRICE_MOVE_REPLAY_DEDUPED = f"""WITH {DECODED_MESSAGES},
+once AS (
+  SELECT * FROM usable WHERE id IS NULL
+  UNION ALL
+  SELECT * FROM usable WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY key, id ORDER BY "partition", "offset") = 1),
+{_event_difference(600, 60, 'once', 'timestamp_ms, "partition", "offset"')}
+SELECT key, window_start_ms, window_end_ms, difference FROM diff"""
+
+LARGEST_MOVES = f"""WITH {VALID_TICKS}, {_event_difference(600, 60)}
+SELECT key, window_start_ms, window_end_ms, difference,
+       row_number() OVER (PARTITION BY key ORDER BY abs(difference) DESC, window_start_ms) AS rank
+FROM diff QUALIFY rank <= 5"""
+
 # The current result table: the greatest batch's values per key and window start.
 CURRENT = """cur AS (
   SELECT key, window_start_ms, arg_max(window_end_ms, batch_id) AS window_end_ms, arg_max(difference, batch_id) AS difference
@@ -296,6 +309,8 @@ SQL_ORACLES: dict[str, str] = {
     "tick_quarantine": TICK_QUARANTINE,
     "price_move_replay": PRICE_MOVE_REPLAY,
     "price_move_replay_arrival": PRICE_MOVE_REPLAY_ARRIVAL,
+    "price_move_replay_deduped": PRICE_MOVE_REPLAY_DEDUPED,
+    "largest_moves": LARGEST_MOVES,
     "late_messages": LATE_MESSAGES,
     "price_move_replay_with_grace": PRICE_MOVE_REPLAY_WITH_GRACE,
     "upsert_results": UPSERT_RESULTS,

@@ -208,3 +208,8 @@ def price_difference_multi_spec(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 MAX_SPECS = 1000
+
+
+def largest_moves(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Per key, the five 600 s windows with the largest absolute net price move."""
+    return results_ops.largest_moves(movement.price_difference(valid_ticks(spark, tables_dir), PRODUCTION), k)
