@@ -25,7 +25,7 @@ from tickmove.functions.time import event_time
 from tickmove.operators import messages, validate
 from tickmove.sources import result_store
 from tickmove.spec import Hopping
-from tickmove.streaming.state import INPUT_COLUMNS, OUTPUT_SCHEMA, STATE_SCHEMA, price_move_state
+from tickmove.streaming.state import INPUT_COLUMNS, OUTPUT_SCHEMA, STATE_SCHEMA, pane_ends, price_move_state
 
 Consumer = Callable[[DataFrame, int], None]
 
@@ -62,10 +62,18 @@ def window_updates(ticks: DataFrame, spec: Hopping, dedupe_ids: bool = False) ->
     With ``dedupe_ids``, a tick whose (key, id) was already seen within the
     watermark is dropped as a redelivery; ticks without an id are never dropped.
     """
-    timed = ticks.withColumn("event_time", event_time()).withWatermark("event_time", f"{spec.grace_ms} milliseconds")
+    watermark = f"{spec.grace_ms} milliseconds"
     if dedupe_ids:
+        # The dedupe needs the watermark first; its own shuffle by (key, id)
+        # already spreads a hot key, so the map-side combine is not added here.
+        timed = ticks.withColumn("event_time", event_time()).withWatermark("event_time", watermark)
         identity = F.coalesce(F.col("id"), F.concat(F.lit("\u0000"), F.col("tie_hi"), F.lit(":"), F.col("tie_lo")))
         timed = timed.withColumn("_identity", identity).dropDuplicatesWithinWatermark(["key", "_identity"])
+    else:
+        # Map-side combine: only each pane's first and last tick reach the shuffle.
+        shaped = ticks.select(*INPUT_COLUMNS)
+        combined = shaped.mapInPandas(pane_ends(spec), shaped.schema)
+        timed = combined.withColumn("event_time", event_time()).withWatermark("event_time", watermark)
     return timed.select(*INPUT_COLUMNS, "event_time").groupBy("key").applyInPandasWithState(
         price_move_state(spec), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
