@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmove.functions.time import event_time as event_time_col
-from tickmove.operators import movement, validate
-from tickmove.operators import lateness
+from tickmove.operators import lateness, movement, validate
 from tickmove.operators import results as results_ops
-from tickmove.sources.tables import read_pairs, read_ticks
+from tickmove.sources.tables import read_pairs, read_table, read_ticks
 from tickmove.spec import HOURLY, PRODUCTION, TEST_SETTINGS, Hopping
 
 UNEVEN = Hopping(10_000, 3_000)
@@ -185,8 +184,6 @@ def late_tick_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_difference_seeded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net price move with cold-start baselines taken from the stored price history."""
-    from tickmove.sources.tables import read_table
-
     history = read_table(spark, tables_dir, "price_history")
     return movement.seeded_price_difference(valid_ticks(spark, tables_dir), history, PRODUCTION)
 
@@ -197,8 +194,6 @@ def price_difference_multi_spec(spark: SparkSession, tables_dir: str) -> DataFra
     The settings table is small (its size is checked); each setting becomes a
     branch of one plan that shares the validated ticks, reduced once to panes.
     """
-    from tickmove.sources.tables import read_table
-
     specs = read_table(spark, tables_dir, "window_specs").select("spec_id", "size_s", "advance_s")
     rows = specs.limit(MAX_SPECS + 1).collect()
     if len(rows) > MAX_SPECS:
