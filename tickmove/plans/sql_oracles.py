@@ -150,6 +150,9 @@ FROM valid"""
 ASSIGN_WINDOWS = f"""WITH {VALID_TICKS}
 SELECT key, seq, s AS window_start_ms, s + 600000 AS window_end_ms FROM valid, {_starts('timestamp_ms', 600000, 60000)} AS r(s)"""
 
+EVENT_TIME = """SELECT DISTINCT seq, make_timestamp(timestamp_ms * 1000) AS event_time
+FROM ticks WHERE timestamp_ms IS NOT NULL"""
+
 TICK_COUNTS_BY_KEY = f"""WITH {VALID_TICKS}
 SELECT key, count(DISTINCT seq) AS n_ticks, min(timestamp_ms) AS first_timestamp_ms, max(timestamp_ms) AS last_timestamp_ms
 FROM valid GROUP BY key"""
@@ -295,6 +298,7 @@ SQL_ORACLES: dict[str, str] = {
     "running_difference_arrival": RUNNING_DIFFERENCE_ARRIVAL,
     "tick_delta": TICK_DELTA,
     "assign_windows": ASSIGN_WINDOWS,
+    "event_time": EVENT_TIME,
     "tick_counts_by_key": TICK_COUNTS_BY_KEY,
     "validate_tick_rows": VALIDATE_TICK_ROWS,
     "drop_redelivered_ticks": DROP_REDELIVERED_TICKS,
