@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 
 from tickmove.functions.time import floor_div
 
-# Default bucket widths: ordering-column units per bucket.
+# Default bucket widths, in units of the ordering column.  Where that column is
+# unique within a series (seq, offsets, pane numbers) the width bounds the rows
+# per task; for event time it bounds one series' ticks per second.
 SEQ_BUCKET = 1 << 20          # arrival sequence numbers; seq is unique per tick
-TIME_BUCKET_MS = 60_000       # event time in milliseconds
+TIME_BUCKET_MS = 1_000        # event time in milliseconds
 OFFSET_BUCKET = 1 << 20       # log offsets; unique within a log partition
-PANE_BUCKET = 4096            # pane numbers
+PANE_BUCKET = 4096            # pane numbers; unique per key
 
 _BUCKET = "_bucket"
 
