@@ -26,3 +26,13 @@ def listed_ccy(pairs: DataFrame) -> DataFrame:
     return bounded_broadcast(
         pairs.select("ccy").where(F.col("ccy").isNotNull()).distinct().withColumn("listed", F.lit(True))
     )
+
+
+def allowed_ccy(pairs: DataFrame) -> DataFrame:
+    """The pair codes plus one null row: a tick's ``ccy`` must match one of them null-safely.
+
+    Used as the build side of a left-semi join, which never repeats a tick even
+    if a code were listed twice, so no ``distinct`` (and no shuffle) is needed.
+    """
+    no_code = pairs.sparkSession.range(1).select(F.lit(None).cast("string").alias("ccy"))
+    return bounded_broadcast(pairs.select("ccy").unionByName(no_code))

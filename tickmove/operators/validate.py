@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmove.operators.lookup import listed_ccy
+from tickmove.operators.lookup import allowed_ccy, listed_ccy
 
 # Reasons a typed tick row is rejected, in the order they are checked.
 TICK_REASONS = ["unknown_ccy", "missing_timestamp", "negative_timestamp", "null_key", "missing_price"]
@@ -45,9 +45,9 @@ def valid_ticks(ticks: DataFrame, pairs: DataFrame) -> DataFrame:
     shuffle they need anyway; aggregates of first and last prices are not
     changed by copies, so they skip that work.
     """
-    columns = ticks.columns
-    checked = with_listed_flag(ticks.where(usable()), pairs)
-    return checked.where(F.col("ccy").isNull() | F.col("listed")).select(*columns)
+    allowed = allowed_ccy(pairs).withColumnRenamed("ccy", "_allowed_ccy")
+    usable_rows = ticks.where(usable())
+    return usable_rows.join(allowed, usable_rows["ccy"].eqNullSafe(allowed["_allowed_ccy"]), "left_semi")
 
 
 def tick_reason(listed: Column | None = None) -> Column:
