@@ -230,12 +230,14 @@ def running_difference(valid: DataFrame, spec: Hopping, order: str = "event") ->
     """One row per tick and window holding it: the window's value right after that tick.
 
     The value is the tick's price minus the window's baseline, so a window's
-    row for its closing tick equals its final difference.
+    row for its closing tick equals its final difference.  Both the baselines
+    and the per-tick rows start from one de-duplicated input, so the two
+    branches share a single shuffle and the ticks are read once.
     """
     build = {"event": event_windows, "arrival": arrival_windows}[order]
-    baselines = build(valid, spec).select("key", "window_start_ms", "window_end_ms", "baseline")
-    ticks = valid.dropDuplicates(["seq"]).select("key", "seq", "timestamp_ms", "price")
-    pairs = with_windows(ticks, spec).drop("window_end_ms")
+    ticks = valid.dropDuplicates(["seq"])
+    baselines = build(ticks, spec).select("key", "window_start_ms", "baseline")
+    pairs = with_windows(ticks.select("key", "seq", "timestamp_ms", "price"), spec)
     return pairs.join(baselines, on=["key", "window_start_ms"]).select(
         *WINDOW_COLUMNS,
         "seq",
