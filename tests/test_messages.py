@@ -9,7 +9,8 @@ import pytest
 from tests.builders import pairs
 from tickmove.operators import messages
 
-# A well-formed payload; each case below changes one thing in it.
+# Payloads made up for the test: a well-formed one, and cases that each change or
+# corrupt one thing in it.
 GOOD = '{"id":"id0","timestampMs":1577836802000,"ccy":"BTC_USD","price":11}'
 
 CASES = [

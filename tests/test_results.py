@@ -1,4 +1,4 @@
-"""The result table: upserts by batch, compaction, ordering and lookups."""
+"""The result table: upserts by batch, compaction, ordering and lookups (rows made up for the test)."""
 
 from __future__ import annotations
 

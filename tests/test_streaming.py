@@ -77,3 +77,17 @@ def test_restart_resumes_from_the_checkpoint(spark):
     one = sorted(result_store.read(spark, straight).collect())
     two = sorted(result_store.read(spark, resumed).collect())
     assert one == two and len(one) > 0
+
+
+def test_state_can_be_read_from_the_checkpoint(spark):
+    spec = Hopping(10, 5, grace_s=5)
+    feed, table, checkpoint = _scratch("feed"), _scratch("table"), _scratch("ckpt")
+    _feed(spark, feed, 0, [(1, 10), (6, 12)], 0)
+    _feed(spark, feed, 1, [(17, 20)], 2)
+    _feed(spark, feed, 2, [(18, 21)], 3)
+    _run(spark, feed, table, checkpoint, spec)
+    rows = job.state_panes(spark, checkpoint, spec).collect()
+    # by the last batch the watermark is 12 s: pane [0, 5) is closed and became the carry
+    kept = {(r.pane_start_ms - T0) // 1000: (r.first_price, r.last_price) for r in rows}
+    assert kept == {5: (Decimal(12), Decimal(12)), 15: (Decimal(20), Decimal(21))}
+    assert {r.carry_price for r in rows} == {Decimal(10)}

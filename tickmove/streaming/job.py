@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -123,3 +123,31 @@ def run_until_caught_up(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
+
+
+def state_panes(spark: SparkSession, checkpoint_dir: str, spec: Hopping) -> DataFrame:
+    """What a running or stopped job keeps, read from its checkpoint.
+
+    One row per key and kept pane (``pane_start_ms``, first and last price, id
+    of the last tick), with the key's ``carry_price``: the last price of the
+    panes already dropped, which later windows still use as their baseline.
+    """
+    stored = spark.read.format("statestore").load(checkpoint_dir)
+    v = "value.groupState"
+    panes = F.arrays_zip(
+        F.col(f"{v}.pane").alias("pane"), F.col(f"{v}.first_price").alias("first_price"),
+        F.col(f"{v}.last_price").alias("last_price"), F.col(f"{v}.last_id").alias("last_id"),
+    )
+    exploded = stored.select(
+        F.col("key.key").alias("key"),
+        F.when(F.col(f"{v}.carry_set"), F.col(f"{v}.carry_price")).alias("carry_price"),
+        F.explode_outer(panes).alias("p"),
+    )
+    return exploded.select(
+        "key",
+        (F.col("p.pane") * F.lit(spec.pane_ms)).alias("pane_start_ms"),
+        F.col("p.first_price").alias("first_price"),
+        F.col("p.last_price").alias("last_price"),
+        F.col("p.last_id").alias("last_id"),
+        "carry_price",
+    )
