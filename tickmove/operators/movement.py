@@ -299,3 +299,25 @@ def seeded_price_difference(valid: DataFrame, history: DataFrame, spec: Hopping)
     return seeded.select(
         *WINDOW_COLUMNS, (F.col("last_price") - baseline).cast(DIFFERENCE).alias("difference")
     )
+
+
+def window_coverage(valid: DataFrame, spec: Hopping) -> DataFrame:
+    """Per key: how many windows hold a tick, how many start cold, and how many
+    measure from a stale baseline (a tick more than one window size before the start).
+
+    Stale baselines mark gaps in the feed: the move such a window reports spans
+    the gap as well as the window itself.
+    """
+    panes = valid.groupBy("key", _pane(spec)).agg(F.max("timestamp_ms").alias("last_t"))
+    panes = scan.previous_values(panes, ["key"], ["pane"], scan.bucket_of("pane", scan.PANE_BUCKET), ["last_t"])
+    windows = _expand_panes(panes, spec).groupBy("key", "window_start_ms").agg(
+        F.min_by("prev_last_t", "pane").alias("baseline_t")
+    )
+    stale = F.col("baseline_t") < F.col("window_start_ms") - F.lit(spec.size_ms)
+    return windows.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n_windows"),
+        F.count_if(F.col("baseline_t").isNull()).alias("n_cold_windows"),
+        F.count_if(stale).alias("n_stale_windows"),
+        F.min("window_start_ms").alias("first_window_start_ms"),
+        F.max("window_start_ms").alias("last_window_start_ms"),
+    )

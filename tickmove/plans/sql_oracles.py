@@ -241,6 +241,16 @@ SELECT key, window_start_ms, window_end_ms, difference,
        row_number() OVER (PARTITION BY key ORDER BY abs(difference) DESC, window_start_ms) AS rank
 FROM diff QUALIFY rank <= 5"""
 
+WINDOW_COVERAGE_REPORT = f"""WITH {VALID_TICKS},
+o AS (SELECT *, lag(timestamp_ms) OVER (PARTITION BY key ORDER BY timestamp_ms, seq) AS prev_t,
+        row_number() OVER (PARTITION BY key ORDER BY timestamp_ms, seq) AS rn FROM valid),
+w AS (SELECT o.*, s AS window_start_ms FROM o, {_starts('timestamp_ms', 600000, 60000)} AS r(s)),
+win AS (SELECT key, window_start_ms, arg_min(prev_t, rn) AS baseline_t, min(rn) AS first_rn FROM w GROUP BY key, window_start_ms)
+SELECT key, count(*) AS n_windows, count(*) FILTER (WHERE first_rn = 1) AS n_cold_windows,
+       count(*) FILTER (WHERE baseline_t < window_start_ms - 600000) AS n_stale_windows,
+       min(window_start_ms) AS first_window_start_ms, max(window_start_ms) AS last_window_start_ms
+FROM win GROUP BY key"""
+
 # The current result table: the greatest batch's values per key and window start.
 CURRENT = """cur AS (
   SELECT key, window_start_ms, arg_max(window_end_ms, batch_id) AS window_end_ms, arg_max(difference, batch_id) AS difference
@@ -315,6 +325,7 @@ SQL_ORACLES: dict[str, str] = {
     "price_move_replay_arrival": PRICE_MOVE_REPLAY_ARRIVAL,
     "price_move_replay_deduped": PRICE_MOVE_REPLAY_DEDUPED,
     "largest_moves": LARGEST_MOVES,
+    "window_coverage_report": WINDOW_COVERAGE_REPORT,
     "late_messages": LATE_MESSAGES,
     "price_move_replay_with_grace": PRICE_MOVE_REPLAY_WITH_GRACE,
     "upsert_results": UPSERT_RESULTS,

@@ -208,3 +208,8 @@ MAX_SPECS = 1000
 def largest_moves(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Per key, the five 600 s windows with the largest absolute net price move."""
     return results_ops.largest_moves(movement.price_difference(valid_ticks(spark, tables_dir), PRODUCTION), k)
+
+
+def window_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key at 600/60 s: windows with a tick, cold starts, and windows measured across a gap."""
+    return movement.window_coverage(valid_ticks(spark, tables_dir), PRODUCTION)
