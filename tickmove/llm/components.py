@@ -22,23 +22,25 @@ def _to_least(links: DataFrame, larger_only: bool) -> DataFrame:
     return down.unionByName(least.select("a", F.col("least").alias("b")))
 
 
+def _is_settled(links: DataFrame) -> bool:
+    """Whether every node has one link, and to a node without one."""
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("end"))
+    return ends.groupBy("end.node").agg(F.sum("end.up").alias("up"), F.max("end.down").alias("down")).where("up + down > 1 and up > 0").isEmpty()
+
+
 def components(links: DataFrame, a: str, b: str) -> DataFrame:
     """(node, component) for every node that has a link; component is the least node it can reach.
 
-    Two steps alternate until nothing moves: each node's larger neighbours, then its
-    smaller ones, are linked to its least neighbour. Chains shrink by a power each
+    Two steps alternate until all links are settled: each node's larger neighbours, then
+    its smaller ones, are linked to its least neighbour. Chains shrink by a power each
     time, so a few passes are enough, and the number of links never grows.
     """
     def oriented(df: DataFrame) -> DataFrame:
-        return df.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-
-    now = stored(oriented(links.select(F.col(a).alias("a"), F.col(b).alias("b"))), "links")
-    state = None
-    while True:
-        found = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if found == state or not found[0]:
-            break
-        state = found
-        now = stored(oriented(_to_least(oriented(_to_least(now, True)), False)), "links")
+        return df.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
+
+    now = stored(oriented(links.select(F.col(a).alias("a"), F.col(b).alias("b"))).distinct(), "links")
+    while not _is_settled(now):
+        now = stored(oriented(_to_least(oriented(_to_least(now, True)), False)).distinct(), "links")
     roots = now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

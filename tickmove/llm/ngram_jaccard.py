@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmove.llm.components import components
+from tickmove.llm.filters import likely_in
 from tickmove.llm.tables import read_documents, stored, text_chunks
 from tickmove.llm.words import hash_words, mix, ngrams
 
@@ -182,11 +183,12 @@ def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90, id: str = "d
     entries = indexed.where("doc is not null").select("set", F.explode("entries").alias("entry"))
     shared = stored(entries.groupBy("entry").agg(F.min("set").alias("lead"), F.max("set").alias("last"))
                     .where("lead <> last").select("entry", "lead"), "shared-entries")
-    pairs = entries.join(shared, "entry").where("set <> lead").select("set", "lead").distinct()
+    pairs = likely_in(entries, "entry", shared).join(shared, "entry").where("set <> lead").select("set", "lead").distinct()
     family = components(pairs, "set", "lead").withColumnRenamed("node", "set").withColumnRenamed("component", "family")
     named = indexed.where("doc is not null and set is not null").groupBy("set").agg(F.min("doc").alias("doc"), F.first("size").alias("size"))
     families = stored(family.join(named, "set"), "families")
-    links = _verified(families, texts.join(families.select("doc"), "doc", "left_semi").dropDuplicates(["doc"]), n, percent)
+    members = likely_in(texts, "doc", families).join(families.select("doc"), "doc", "left_semi")
+    links = _verified(families, members.dropDuplicates(["doc"]), n, percent)
     groups = components(links, "a", "b")
     least = groups.join(named, groups.node == named.set).groupBy("component").agg(F.min("doc").alias("least"))
     reach = named.join(groups, named.set == groups.node, "left").join(least, "component", "left")
