@@ -14,13 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmove.llm.filters import bitmap_of, with_membership
 from tickmove.llm.tables import read_documents, stored
 
 #: Characters hashed in the first pass.
 PREFIX_CHARS = 64
-#: Bits of the bitmap of surviving groups (4 MB broadcast at most). More groups than
-#: bits only mean more full hashes, never a missed copy.
-FILTER_BITS = 1 << 25
 
 
 def normalised(text: Column) -> Column:
@@ -29,23 +27,9 @@ def normalised(text: Column) -> Column:
 
 
 def _sketch(docs: DataFrame, id: str, text: str) -> DataFrame:
-    """Per document: id, normalised text, its length and the slot of its (length, beginning) in the bitmap."""
+    """Per document: id, normalised text, its length and a hash of length and beginning."""
     sized = docs.select(F.col(id).alias("doc"), normalised(F.col(text)).alias("body"))
-    key = F.xxhash64(F.length("body"), F.substring("body", 1, PREFIX_CHARS))
-    return sized.select("doc", "body", F.length("body").alias("chars"), key.alias("start"),
-                        (F.pmod(key, F.lit(FILTER_BITS)) + 1).alias("slot"))
-
-
-def _shared_starts(sketch: DataFrame) -> DataFrame:
-    """Bitmap of the slots whose length and beginning two documents or more have in common."""
-    shared = sketch.groupBy("chars", "start", "slot").count().where("count > 1")
-    return shared.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
-
-
-def _is_set(bits: Column, position: Column) -> Column:
-    byte = F.conv(F.hex(F.substring(bits, (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
+    return sized.withColumn("chars", F.length("body")).withColumn("start", F.xxhash64("chars", F.substring("body", 1, PREFIX_CHARS)))
 
 
 def copies(docs: DataFrame, id: str = "doc_id", text: str = "text", digest_all: bool = False) -> DataFrame:
@@ -59,16 +43,15 @@ def copies(docs: DataFrame, id: str = "doc_id", text: str = "text", digest_all:
     other ids. Other columns are ignored, so their names can't clash.
     """
     sketch = _sketch(docs, id, text)
-    filter_ = _shared_starts(sketch)
-    maybe = _is_set(F.col("bits"), F.bitmap_bit_position("slot"))
+    shared = sketch.groupBy("chars", "start").count().where("count > 1")
     hashed = stored(
-        sketch.withColumn("bucket", F.bitmap_bucket_number("slot")).join(F.broadcast(filter_), "bucket", "left")
-        .withColumn("maybe", maybe)
-        .select("doc", "chars", "maybe",
-                F.when(F.lit(digest_all) | F.col("maybe"), F.sha2(F.col("body").cast("binary"), 256)).alias("sha")),
+        with_membership(sketch, "start", bitmap_of(shared, "start"), "maybe").select(
+            "doc", "chars", "maybe",
+            F.when(F.lit(digest_all) | F.col("maybe"), F.sha2(F.col("body").cast("binary"), 256)).alias("sha")),
         "text-digests")
-    groups = (hashed.where("maybe").groupBy("chars", "sha")
-              .agg(F.min("doc").alias("keep"), F.count(F.lit(1)).alias("size")).where("size > 1"))
+    # as a table of its own it joins without a shuffle while it is small, and Spark can split a large group's rows
+    groups = stored(hashed.where("maybe").groupBy("chars", "sha")
+                    .agg(F.min("doc").alias("keep"), F.count(F.lit(1)).alias("size")).where("size > 1"), "text-copies")
     found = hashed.join(groups, ["chars", "sha"], "left")
     keep = F.when(F.col("size").isNull(), F.col("doc")).otherwise(F.col("keep"))
     return found.select(
