@@ -82,12 +82,23 @@ def hash_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndar
     return hash_spans(data, starts, ends, lower), words
 
 
-def ngrams(hashes: np.ndarray, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every run of ``n`` entries that lies within one text, and the number of runs before each text."""
+def runs(at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """First entry of every run of ``n`` entries that lies within one text, and the number of runs before each text."""
     counts = np.maximum(np.diff(at) - n + 1, 0)
     before = np.concatenate([[0], np.cumsum(counts)])
-    first = np.arange(before[-1]) + np.repeat(at[:-1] - before[:-1], counts)
+    return np.arange(before[-1]) + np.repeat(at[:-1] - before[:-1], counts), before
+
+
+def ngrams(hashes: np.ndarray, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every run of ``n`` entries that lies within one text, and the number of runs before each text."""
+    first, before = runs(at, n)
     out = np.full(len(first), n, np.uint64)
     for k in range(n):
         out = out * np.uint64(_BASE) + hashes[first + k]
     return mix(out), before
+
+
+def sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Sum of the values of each text."""
+    total = np.concatenate([np.zeros(1, values.dtype if values.dtype.kind == "f" else np.int64), np.cumsum(values)])
+    return total[at[1:]] - total[at[:-1]]
