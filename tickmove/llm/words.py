@@ -12,8 +12,8 @@ import pyarrow as pa
 #: Bytes hashed at a time; bounds the arrays below, however long one text is.
 BLOCK = 1 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _VALUE = np.random.Generator(np.random.PCG64(20)).integers(0, 1 << 64, 256, np.uint64)
 _LOWER = _VALUE.copy()
 _LOWER[ord("A"):ord("Z") + 1] = _VALUE[ord("a"):ord("z") + 1]
@@ -49,7 +49,7 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_bounds(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte and end of every word, and the number of words before each text."""
-    ink = ~_SPACE[data]
+    ink = ~SPACE[data]
     opens, closes = ink.copy(), ink.copy()
     opens[1:] &= ~ink[:-1]
     closes[:-1] &= ~ink[1:]
