@@ -16,11 +16,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmove.llm import arrays
-from tickmove.llm.tables import read_documents, stored, text_chunks
+from tickmove.llm.tables import held_out, read_documents, stored, text_chunks
 from tickmove.llm.words import hash_words
 from tickmove.sources.workspace import fresh_dir
 
@@ -31,7 +31,7 @@ START = 1
 #: Tokens that a task counts before it hands its counts on.
 FLUSH_TOKENS = 1 << 21
 #: Training tokens for each shard of pairs, and words for each shard of word data.
-SHARD_TOKENS, SHARD_WORDS = 1 << 21, 1 << 20
+SHARD_TOKENS, SHARD_WORDS = 1 << 20, 1 << 20
 
 #: What a task says about its shard of pairs: files, and how many pairs occur once to four times.
 ABOUT = pa.struct([("shard", pa.int64()), ("files", pa.list_(pa.string())), ("times", pa.list_(pa.int64()))])
@@ -249,11 +249,6 @@ def score(docs: DataFrame, model: BigramModel, id: str = "doc_id", text: str = "
     return rows.mapInArrow(measure, f"doc {kind}, n_tokens bigint, n_known bigint, base_score double, score double").withColumnRenamed("doc", id)
 
 
-def held_out(id: Column, fold: int, folds: int = 5) -> Column:
-    """Whether a document is kept from training, by a checksum of its id; false for a null id."""
-    return F.coalesce(F.crc32(id.cast("string").cast("binary")) % folds == fold, F.lit(False))
-
-
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log probability, learned from four fifths of the documents."""
     docs = read_documents(spark, tables_dir)

@@ -6,7 +6,8 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickmove.sources.tables import table_path
 from tickmove.sources.workspace import fresh_dir
@@ -19,6 +20,17 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
 
+def held_out(id: Column, fold: int, folds: int = 5) -> Column:
+    """Whether a row is kept from training, by a checksum of its id; false for a null id."""
+    return F.coalesce(F.crc32(id.cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def bounded_sample(df: DataFrame, rows: int, id: str) -> DataFrame:
+    """All of ``df`` if it has no more than ``rows`` rows, else about that many, chosen by a hash of ``id``."""
+    total = df.count()
+    return df if total <= rows else df.where(F.pmod(F.xxhash64(id), F.lit(total)) < rows)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once under the shared checkpoint folder and read back.
 

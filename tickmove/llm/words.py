@@ -47,9 +47,9 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, at - at[0]
 
 
-def word_bounds(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte and end of every word, and the number of words before each text."""
-    ink = ~SPACE[data]
+def word_bounds(data: np.ndarray, at: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every word, and the number of words before each text. ``between`` marks the bytes outside words."""
+    ink = ~between[data]
     opens, closes = ink.copy(), ink.copy()
     opens[1:] &= ~ink[:-1]
     closes[:-1] &= ~ink[1:]
