@@ -93,3 +93,4 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     got = sorted(map(tuple, ngram_jaccard.near_duplicates(docs).collect()), key=str)
     assert got == [(5, 2, 5), (5, 2, 5), (6, 2, 5), (7, 0, 7), (7, 0, 7), (None, 2, None)]
     assert ngram_jaccard.near_duplicates(docs.limit(0)).count() == 0
+    assert sorted(r.doc_id or 0 for r in ngram_jaccard.without_near_duplicates(docs).collect()) == [0, 5, 5, 7, 7]

@@ -198,6 +198,13 @@ def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90, id: str = "d
         F.col("doc").alias(id), F.col("size").alias("n_shingles"), own.alias("component_id"))
 
 
+def without_near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that name their group, unchanged; rows without an id or without a group stay as well."""
+    groups = near_duplicates(docs, n, percent, id, text)
+    others = groups.where(F.col(id) != F.col("component_id")).select(F.col(id).alias("_other")).distinct()
+    return docs.join(others, docs[id] == others["_other"], "left_anti")
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the group of near duplicates that it belongs to."""
     return near_duplicates(read_documents(spark, tables_dir))
