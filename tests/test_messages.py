@@ -9,8 +9,8 @@ import pytest
 from tests.builders import pairs
 from tickmove.operators import messages
 
-# Payloads made up for the test: a well-formed one, and cases that each change or
-# corrupt one thing in it.
+# A well-formed payload, and cases made up for the test that each change or corrupt one
+# thing in it.
 GOOD = '{"id":"id0","timestampMs":1577836802000,"ccy":"BTC_USD","price":11}'
 
 CASES = [
@@ -19,6 +19,16 @@ CASES = [
     ("btc_usd", '{ "price" : 11, "ccy":"BTC_USD", "timestampMs":1577836802000, "id":"id0" }', None, Decimal(11)),
     ("btc_usd", GOOD.replace('"price":11', '"price":"11.5"'), None, Decimal("11.5")),
     ("btc_usd", GOOD.replace('"price":11', '"price":0.123456785'), None, Decimal("0.12345679")),
+    ("btc_usd", GOOD.replace('"price"', '"venue":"x","venue":["y"],"price"'), None, Decimal(11)),
+    ("btc_usd", GOOD.replace('"price":11', '"price":12,"price":11'), None, Decimal(11)),
+    ("btc_usd", f" {GOOD}\n", None, Decimal(11)),
+    ("btc_usd", GOOD + " xyz", "malformed", None),
+    ("btc_usd", GOOD + GOOD, "malformed", None),
+    ("btc_usd", GOOD + "," + GOOD, "malformed", None),
+    ("btc_usd", GOOD + "]", "malformed", None),
+    ("btc_usd", f"[{GOOD}]", "malformed", None),
+    ("btc_usd", "7", "malformed", None),
+    ("btc_usd", GOOD.replace('"', "'"), "malformed", None),
     ("btc_usd", None, "null_value", None),
     ("btc_usd", "{bad", "malformed", None),
     ("btc_usd", "null", "malformed", None),

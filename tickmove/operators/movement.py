@@ -29,8 +29,6 @@ arrival sequence); panes then keep their earliest and latest arrivals.
 
 from __future__ import annotations
 
-import functools
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -96,16 +94,6 @@ def event_panes(
     return valid.groupBy("key", floor_div(F.col("timestamp_ms"), pane_ms).alias("pane")).agg(*aggs)
 
 
-def coarsen_panes(panes: DataFrame, factor: int) -> DataFrame:
-    """Merge every ``factor`` consecutive panes into one (pane numbers are divided by ``factor``)."""
-    if factor == 1:
-        return panes
-    aggs = [F.min_by("first_price", "pane").alias("first_price"), F.max_by("last_price", "pane").alias("last_price")]
-    if "last_id" in panes.columns:
-        aggs.append(F.max_by("last_id", "pane").alias("last_id"))
-    return panes.groupBy("key", floor_div(F.col("pane"), factor).alias("pane")).agg(*aggs)
-
-
 def windows_from_panes(panes: DataFrame, spec: Hopping) -> DataFrame:
     """Per key and window, from panes of exactly ``spec.pane_ms``."""
     keep_last_id = "last_id" in panes.columns
@@ -133,23 +121,52 @@ def event_windows(
     return windows_from_panes(event_panes(valid, spec.pane_ms, arrival, keep_last_id), spec)
 
 
-def price_difference_many(
-    valid: DataFrame, specs: dict[int, Hopping], arrival: Sequence[str] = TICK_ARRIVAL
-) -> DataFrame:
-    """``spec_id`` plus the net price move for several window settings in one job.
+def with_pane_width(specs: DataFrame) -> DataFrame:
+    """Settings (``spec_id, size_s, advance_s``) in milliseconds, with the widest pane that divides both."""
+    size, advance = F.col("size_s").cast("long") * 1000, F.col("advance_s").cast("long") * 1000
+
+    def remainder(pair: Column, _: Column) -> Column:
+        return F.when(pair.b == 0, pair).otherwise(F.struct(pair.b.alias("a"), F.try_mod(pair.a, pair.b).alias("b")))
+
+    # Euclid's algorithm needs at most 64 steps for such numbers
+    divisor = F.aggregate(F.sequence(F.lit(1), F.lit(64)), F.struct(size.alias("a"), advance.alias("b")), remainder)
+    return specs.select("spec_id", size.alias("size_ms"), advance.alias("advance_ms"), divisor.a.alias("pane_ms"))
 
-    Ticks are read and reduced once, to panes of the greatest common divisor
-    of all pane widths; each setting then coarsens those shared panes.
+
+def price_difference_by_spec(valid: DataFrame, specs: DataFrame, arrival: Sequence[str] = TICK_ARRIVAL) -> DataFrame:
+    """``spec_id`` plus the net price move for every row of a table of window settings.
+
+    The settings take part as data, so one plan serves any number of them. Ticks
+    are read once and reduced to panes of one second, then to the few pane widths
+    that the settings use; settings with the same width share its panes.
     """
-    fine_ms = math.gcd(*[s.pane_ms for s in specs.values()])
-    fine = event_panes(valid, fine_ms, arrival)
-    parts = [
-        windows_from_panes(coarsen_panes(fine, spec.pane_ms // fine_ms), spec).select(
-            F.lit(spec_id).cast("long").alias("spec_id"), *WINDOW_COLUMNS, "difference"
-        )
-        for spec_id, spec in sorted(specs.items())
-    ]
-    return functools.reduce(DataFrame.unionByName, parts)
+    settings = with_pane_width(specs)
+    seconds = event_panes(valid, 1000, arrival)
+    # every width needs every pane; there are far fewer widths than settings
+    wide = seconds.crossJoin(settings.select("pane_ms").distinct())
+    pane = F.call_function("div", F.col("pane") * 1000, F.col("pane_ms"))
+    panes = wide.groupBy("key", "pane_ms", pane.alias("wide_pane")).agg(
+        F.min_by("first_price", "pane").alias("first_price"), F.max_by("last_price", "pane").alias("last_price")
+    ).withColumnRenamed("wide_pane", "pane")
+    panes = scan.previous_values(
+        panes, ["key", "pane_ms"], ["pane"], scan.bucket_of("pane", scan.PANE_BUCKET), ["last_price"]
+    )
+    start, advance = F.col("pane") * F.col("pane_ms"), F.col("advance_ms")
+    after = start - F.col("size_ms")
+    first = F.greatest(after - F.pmod(after, advance) + advance, F.lit(0))
+    starts = F.sequence(first, start - F.pmod(start, advance), advance)
+    windows = panes.join(settings, "pane_ms").withColumn("window_start_ms", F.explode(starts))
+    ends = windows.groupBy("spec_id", "key", "window_start_ms", "size_ms").agg(
+        F.min_by(F.coalesce("prev_last_price", "first_price"), "pane").alias("baseline"),
+        F.max_by("last_price", "pane").alias("last_price"),
+    )
+    return ends.select(
+        "spec_id",
+        "key",
+        "window_start_ms",
+        (F.col("window_start_ms") + F.col("size_ms")).alias("window_end_ms"),
+        (F.col("last_price") - F.col("baseline")).cast(DIFFERENCE).alias("difference"),
+    )
 
 
 def arrival_windows(

@@ -116,12 +116,17 @@ WINDOW_BASELINE = (
     "SELECT key, window_start_ms, window_end_ms, baseline, first_rn = 1 AS cold FROM diff"
 )
 
-PRICE_DIFFERENCE_MULTI_SPEC = " UNION ALL ".join(
-    f"(WITH {VALID_TICKS}, {_event_difference(size, adv)} "
-    f"SELECT {spec_id}::BIGINT AS spec_id, key, window_start_ms, window_end_ms, difference FROM diff)"
-    for spec_id, size, adv in [(1, 600, 60), (2, 10, 1), (3, 3600, 3600), (4, 21600, 3600), (5, 10000, 3000),
-                               (6, 600, 60), (7, 10, 5), (8, 86400, 3600)]
-)
+PRICE_DIFFERENCE_MULTI_SPEC = f"""WITH {VALID_TICKS},
+o AS (SELECT *, coalesce(lag(price) OVER (PARTITION BY key ORDER BY timestamp_ms, seq), price) AS prev_price,
+        row_number() OVER (PARTITION BY key ORDER BY timestamp_ms, seq) AS rn FROM valid),
+w AS (
+  SELECT o.*, spec_id, size_s, s * advance_s * 1000 AS window_start_ms
+  FROM o, window_specs,
+       unnest(range(greatest(0, CAST(floor((timestamp_ms - size_s * 1000) / (advance_s * 1000.0)) AS BIGINT) + 1),
+                    timestamp_ms // (advance_s * 1000) + 1)) AS r(s))
+SELECT spec_id, key, window_start_ms, window_start_ms + any_value(size_s) * 1000 AS window_end_ms,
+       CAST(arg_max(price, rn) - arg_min(prev_price, rn) AS DECIMAL(38,8)) AS difference
+FROM w GROUP BY spec_id, key, window_start_ms"""
 
 PRICE_DIFFERENCE_SEEDED = f"""WITH {VALID_TICKS}, {_event_difference(600, 60)},
 hist AS (SELECT DISTINCT key, close_ms, price FROM price_history WHERE price IS NOT NULL)

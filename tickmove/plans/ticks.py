@@ -189,20 +189,8 @@ def price_difference_seeded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_difference_multi_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Net price move for every stored window setting, tagged with its ``spec_id``.
-
-    The settings table is small (its size is checked); each setting becomes a
-    branch of one plan that shares the validated ticks, reduced once to panes.
-    """
-    specs = read_table(spark, tables_dir, "window_specs").select("spec_id", "size_s", "advance_s")
-    rows = specs.limit(MAX_SPECS + 1).collect()
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"window_specs holds more than {MAX_SPECS} settings")
-    settings = {int(r.spec_id): Hopping(int(r.size_s), int(r.advance_s)) for r in rows}
-    return movement.price_difference_many(valid_ticks(spark, tables_dir), settings)
-
-
-MAX_SPECS = 1000
+    """Net price move for every stored window setting, tagged with its ``spec_id``."""
+    return movement.price_difference_by_spec(valid_ticks(spark, tables_dir), read_table(spark, tables_dir, "window_specs"))
 
 
 def largest_moves(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
