@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmove.llm.tables import read_documents, text_chunks
+from tickmove.llm.filters import likely_in
+from tickmove.llm.tables import read_documents, stored, text_chunks
 from tickmove.llm.words import SPACE, hash_spans, hash_words, mix, ngrams, runs, sums, utf8, word_bounds
 from tickmove.sources.tables import table_path
 
@@ -133,5 +134,6 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The verdict on every document, with those labelled as good for trusted ones."""
     docs = read_documents(spark, tables_dir)
     good = spark.read.parquet(table_path(tables_dir, "labels")).where("quality = 1").select("doc_id").distinct()
-    return judge(docs, docs.join(good, "doc_id", "left_semi")).select(
+    trusted = stored(likely_in(docs.select("doc_id", "text"), "doc_id", good).join(good, "doc_id", "left_semi"), "trusted-texts")
+    return judge(docs, trusted).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "likeness")
