@@ -1,11 +1,14 @@
-"""The result table: upserts by batch, compaction, ordering and lookups (rows made up for the test)."""
+"""The result table: upserts by batch, compaction, ordering and lookups."""
 
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 from decimal import Decimal
 
+import pytest
+
 from tickmove.operators import results
 from tickmove.sources import result_store
 
@@ -45,20 +48,59 @@ def test_compaction_changes_nothing_readers_see(spark):
     assert after[("a", 1)] == Decimal(9)
 
 
-def test_order_is_by_key_then_start(spark):
-    cells = [("btc_usd", 0), ("btc_usd", 1), ("btc_usd", 2), ("eth_eur", 0), ("eth_eur", 1), ("eth_eur", 2),
-             ("xrp_gbp", 0), ("xrp_gbp", 1), ("xrp_gbp", 2)]
-    insert = [3, 4, 7, 1, 8, 6, 0, 2, 5]
-    data = [(cells[i][0], cells[i][1] + 1, cells[i][1] + 2, 1, 0) for i in insert]
-    data.append(("ZOR_USD", 5, 6, 1, 0))
-    data.append((" btc_usd", 5, 6, 1, 0))
-    current = results.current(rows(spark, data))
+def test_order_is_by_code_point_then_start(spark):
+    rng = random.Random(8)
+    keys = {"".join(rng.choices(" _AZaz09é\U0001F600\uFFFD", k=rng.randrange(1, 5))) for _ in range(40)}
+    cells = {(key, rng.randrange(1000)) for key in keys for _ in range(3)}
+    current = results.current(rows(spark, [(key, start, start + 1, 1, 0) for key, start in cells]))
     listed = results.ordered(current).collect()
-    assert [r.position for r in listed] == list(range(11))
-    assert [(r.key, r.window_start_ms) for r in listed][:2] == [(" btc_usd", 5), ("ZOR_USD", 5)]
-    assert [(r.key, r.window_start_ms - 1) for r in listed][2:] == cells
+    assert [r.position for r in listed] == list(range(len(cells)))
+    assert [(r.key, r.window_start_ms) for r in listed] == sorted(cells)
     last = results.last(current).collect()[0]
-    assert (last.key, last.window_start_ms) == ("xrp_gbp", 3)
+    assert (last.key, last.window_start_ms) == max(cells)
+
+
+def test_an_empty_rewrite_clears_its_batch(spark, tmp_path):
+    table = str(tmp_path)
+    result_store.write_batch(rows(spark, [("a", 1, 2, 1, 0)]), table, 0)
+    result_store.write_batch(rows(spark, [("a", 1, 2, 5, 1)]), table, 1)
+    result_store.write_batch(rows(spark, []), table, 1)
+    assert [r.difference for r in result_store.read(spark, table).collect()] == [Decimal(1)]
+
+
+def test_a_compacted_batch_cannot_be_rewritten(spark, tmp_path):
+    table = str(tmp_path)
+    result_store.write_batch(rows(spark, [("a", 1, 2, 3, 3)]), table)
+    result_store.compact(spark, table)
+    for batch_id in (3, None):
+        with pytest.raises(ValueError, match="compaction up to batch 3"):
+            result_store.write_batch(rows(spark, [("a", 1, 2, 99, 3)]), table, batch_id)
+
+
+def test_a_table_belongs_to_one_checkpoint(spark, tmp_path):
+    result_store.claim(spark, str(tmp_path), "/one")
+    result_store.claim(spark, str(tmp_path), "/one")
+    with pytest.raises(ValueError, match="/one"):
+        result_store.claim(spark, str(tmp_path), "/two")
+
+
+def test_only_a_missing_folder_reads_as_empty(spark, tmp_path):
+    assert result_store.read(spark, str(tmp_path / "none")).count() == 0
+    (tmp_path / "batches" / "batch_id=0").mkdir(parents=True)
+    (tmp_path / "batches" / "batch_id=0" / "part-0.parquet").write_text("not Parquet")
+    with pytest.raises(Exception, match="part-0"):
+        result_store.read(spark, str(tmp_path)).count()
+
+
+def test_a_large_batch_is_split_over_tasks(spark, tmp_path):
+    many = spark.range(200_000).selectExpr("'k' key", "id window_start_ms", "id + 1 window_end_ms", "1.0BD difference", "7L batch_id")
+    with_small = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        result_store.write_batch(many, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", with_small)
+    assert len(list((tmp_path / "batches" / "batch_id=7").glob("*.parquet"))) > 1
 
 
 def test_lookups_answer_every_request(spark):

@@ -6,7 +6,7 @@ Layouts:
   each key in exactly one partition and offsets rising in arrival order;
 * result table: ``<dir>/`` Parquet files of ``key, window_start_ms,
   window_end_ms, difference``, replaced as a whole;
-* split log: ``<dir>/ticks/`` accepted decoded ticks and ``<dir>/quarantine/``
+* split log: ``<dir>/part=ticks/`` accepted decoded ticks and ``<dir>/part=quarantine/``
   rejected messages with their reason, bytes untouched.
 """
 
@@ -53,16 +53,26 @@ def replace_table(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFra
 
 
 def write_split(spark: SparkSession, reasoned: DataFrame, out_dir: str) -> DataFrame:
-    """Write accepted ticks and quarantined messages in one pass over the log.
+    """Write accepted ticks and quarantined messages in one pass over the log; returns the quarantine."""
+    rejected = F.col("reject_reason").isNotNull()
+    part = F.when(rejected, F.lit("quarantine")).otherwise(F.lit("ticks"))
+    (
+        reasoned.withColumn("value", F.when(rejected, F.col("value")))
+        .select("key_bytes", "value", *messages.DECODED_COLUMNS, "reject_reason", part.alias("part"))
+        .write.mode("errorifexists")
+        .partitionBy("part")
+        .parquet(out_dir)
+    )
+    return read_quarantine(spark, out_dir)
 
-    The decoded log is checkpointed to the shared folder first, so both tables
-    are written from one read and decode of the input.  Returns the quarantine.
-    """
-    kept = reasoned.select("key_bytes", "value", *messages.DECODED_COLUMNS, "reject_reason").checkpoint(eager=True)
-    accepted = kept.where(F.col("reject_reason").isNull()).select(*messages.TICK_COLUMNS)
-    accepted.write.mode("errorifexists").parquet(f"{out_dir}/ticks")
-    rejected = kept.where(F.col("reject_reason").isNotNull()).select(
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rejected messages of a split log, bytes untouched, with their reasons."""
+    return spark.read.parquet(out_dir).where(F.col("part") == "quarantine").select(
         "partition", "offset", F.col("key_bytes").alias("key"), "value", "reject_reason"
     )
-    rejected.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    return spark.read.schema(rejected.schema).parquet(f"{out_dir}/quarantine")
+
+
+def read_accepted(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The decoded ticks of a split log."""
+    return spark.read.parquet(out_dir).where(F.col("part") == "ticks").select(*messages.TICK_COLUMNS)

@@ -92,12 +92,15 @@ def start_to_table(
 
     Every micro-batch is written to its own ``batch_id`` folder, replacing
     what a failed attempt of the same batch left there; ``consumer``, if
-    given, is handed the same rows and batch id afterwards.
+    given, is handed the same rows and batch id afterwards.  A table written under
+    another checkpoint is refused.
     """
     columns = ["key", "window_start_ms", "window_end_ms"] + (
         ["last_id", "last_price", "difference"] if with_state_columns else ["difference"]
     )
 
+    result_store.claim(updates.sparkSession, table_dir, checkpoint_dir)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*columns)
         if consumer is None:
