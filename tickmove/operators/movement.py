@@ -181,8 +181,11 @@ def arrival_windows(
     order = _order_col(arrival)
     # Rows tying on the whole arrival order are copies of one tick: typed
     # ticks sharing a seq are identical, and other orders end in tie-breaks.
+    # The scan reads its input for two branches; with only the needed columns,
+    # both read one shuffle.
+    needed = ["key", "timestamp_ms", "price", *arrival] + (["id"] if keep_last_id else [])
     with_prev = scan.previous_values(
-        valid, ["key"], list(arrival), arrival_bucket(arrival), ["price"], drop_copies=True
+        valid.select(*dict.fromkeys(needed)), ["key"], list(arrival), arrival_bucket(arrival), ["price"], drop_copies=True
     )
     pane_aggs = [
         F.min_by(F.coalesce("prev_price", "price"), order).alias("first_base"),
@@ -229,10 +232,10 @@ def window_baseline(valid: DataFrame, spec: Hopping) -> DataFrame:
 
 
 def tick_delta(valid: DataFrame, arrival: Sequence[str] = TICK_ARRIVAL) -> DataFrame:
-    """Each tick once, with ``prev_price`` (the key's previous tick in event order,
+    """Key, order and price of each tick once, with ``prev_price`` (the key's previous tick in event order,
     else its own price) and ``delta = price - prev_price``."""
     with_prev = scan.previous_values(
-        valid,
+        valid.select("key", "timestamp_ms", *arrival, "price"),
         ["key"],
         ["timestamp_ms", *arrival],
         scan.bucket_of("timestamp_ms", scan.TIME_BUCKET_MS),
@@ -249,14 +252,22 @@ def running_difference(valid: DataFrame, spec: Hopping, order: str = "event") ->
     The value is the tick's price minus the window's baseline, so a window's
     row for its closing tick equals its final difference.  Both the baselines
     and the per-tick rows start from one de-duplicated input, so the two
-    branches share a single shuffle and the ticks are read once.
+    branches share a single shuffle and the ticks are read once.  Each pane gets
+    the list of its windows' baselines, so a tick is joined once and multiplied
+    only afterwards.
     """
     build = {"event": event_windows, "arrival": arrival_windows}[order]
     ticks = valid.dropDuplicates(["seq"])
     baselines = build(ticks, spec).select("key", "window_start_ms", "baseline")
-    pairs = with_windows(ticks.select("key", "seq", "timestamp_ms", "price"), spec)
-    return pairs.join(baselines, on=["key", "window_start_ms"]).select(
-        *WINDOW_COLUMNS,
+    first_pane = floor_div(F.col("window_start_ms"), spec.pane_ms)
+    held = F.explode(F.sequence(first_pane, first_pane + F.lit(spec.size_ms // spec.pane_ms - 1))).alias("pane")
+    windows = baselines.select("key", held, F.struct("window_start_ms", "baseline").alias("window"))
+    by_pane = windows.groupBy("key", "pane").agg(F.collect_list("window").alias("windows"))
+    joined = ticks.select("key", _pane(spec), "seq", "price").join(by_pane, on=["key", "pane"])
+    return joined.select("key", "seq", "price", F.inline("windows")).select(
+        "key",
+        "window_start_ms",
+        (F.col("window_start_ms") + F.lit(spec.size_ms)).alias("window_end_ms"),
         "seq",
         (F.col("price") - F.col("baseline")).cast(DIFFERENCE).alias("difference"),
     )

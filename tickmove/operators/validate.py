@@ -76,12 +76,9 @@ def drop_redelivered(valid: DataFrame, arrival: tuple[str, ...] = ("seq",)) -> D
     nothing.  Grouping is by (key, id), whose groups hold one tick and its
     redeliveries, so no group grows with a hot key.
     """
-    order = F.col(arrival[0]) if len(arrival) == 1 else F.struct(*arrival)
-    with_id = (
-        valid.where(F.col("id").isNotNull())
-        .groupBy("key", "id")
-        .agg(F.min_by(F.struct(*[c for c in valid.columns if c not in ("key", "id")]), order).alias("t"))
-        .select("key", "id", "t.*")
-    )
-    without_id = valid.where(F.col("id").isNull()).dropDuplicates(list(arrival))
-    return with_id.select(*valid.columns).unionByName(without_id.select(*valid.columns))
+    order = F.struct(*arrival)
+    # a tick without an id is told apart by its arrival instead, so one grouping serves both
+    own = F.when(F.col("id").isNull(), order).alias("_own")
+    rest = F.struct(*[c for c in valid.columns if c not in ("key", "id")])
+    first = valid.groupBy("key", "id", own).agg(F.min_by(rest, order).alias("_tick"))
+    return first.select("key", "id", "_tick.*").select(*valid.columns)
