@@ -6,12 +6,14 @@ the ordering column), scan every bucket in its own task, and then carry the
 state of earlier buckets in from a small per-key summary: a parallel prefix
 scan written with ordinary window functions and one join.
 
-Rows per task are bounded by the bucket width, and the summary has one row per
-non-empty bucket, so neither grows with the size of the hottest key.
+Rows per task are bounded by the bucket width. The summary has one row per
+non-empty bucket and is ordered in one task for each series, so the width should
+let a bucket hold many rows.
 
 The summary is taken from the last row of each scanned bucket.  It aggregates
-the whole scanned row, so the optimizer cannot prune columns on that branch
-and both branches read one shared shuffle instead of recomputing the input.
+the whole scanned row, so the optimizer cannot prune columns on that branch.
+Both branches read one shared shuffle if the input has no columns that the
+result leaves out.
 """
 
 from __future__ import annotations
