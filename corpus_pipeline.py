@@ -25,8 +25,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares nine tenths of its three-word sequences."""
-    return ngram_jaccard.without_near_duplicates(docs)
+    """One document of each group that shares four fifths of its five-word sequences."""
+    return ngram_jaccard.without_near_duplicates(docs, n=5, percent=80)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

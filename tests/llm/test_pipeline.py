@@ -26,6 +26,16 @@ def test_stages(spark):
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == near
 
 
+def test_edited_and_extended_texts_are_near_duplicates(spark):
+    # made up for the test
+    base = [f"word{i}" for i in range(200)]
+    edited, rewritten = ([f"{step}new{i}" if i % step == 20 else w for i, w in enumerate(base)] for step in (50, 25))
+    texts = [base, edited, base + [f"more{i}" for i in range(30)], rewritten]
+    docs = documents(spark, [" ".join(words) for words in texts])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 3]
+
+
 def test_no_rows(spark):
     docs = documents(spark, ["one text"])
     for _, stage in corpus_pipeline.STAGES:
