@@ -40,6 +40,16 @@ def test_labelled_documents_are_told_apart(spark):
     assert sum(r.kept for r in bad) <= 0.05 * len(bad)
 
 
+def test_every_document_labelled_as_good_is_trusted(spark, tmp_path):
+    # made up for the test
+    docs = spark.range(45_000).selectExpr("id as doc_id", "concat(repeat('some words ', 5), id % 997, ' ', id % 31) as text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    docs.selectExpr("doc_id", "int(doc_id % 2) as quality").write.parquet(str(tmp_path / "labels.parquet"))
+    got = {r.doc_id: r.likeness for r in quality.document_quality(spark, str(tmp_path)).collect()}
+    want = {r.doc_id: r.likeness for r in quality.judge(docs, docs.where("doc_id % 2 = 1")).collect()}
+    assert got == want
+
+
 def test_nulls_clashing_names_and_no_rows(spark):
     docs = documents(spark, [None, "one two three four five six seven eight nine ten"]).withColumnRenamed("lang", "bin").withColumnRenamed("source", "kept")
     got = quality.judge(docs, docs.limit(0)).orderBy("doc_id").collect()

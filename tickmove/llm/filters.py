@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickmove.llm.tables import stored
+
 #: Bits of a bitmap, which bounds its broadcast to 4 MB. More keys than bits let more
 #: other rows pass; a row whose key is in the set always does.
 BITS = 1 << 25
@@ -33,3 +35,18 @@ def with_membership(rows: DataFrame, key: str, bitmap: DataFrame, out: str) -> D
 def likely_in(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """The rows whose ``key`` occurs in ``keys``, and few others."""
     return with_membership(rows, key, bitmap_of(keys, key), "_held").where("_held").drop("_held")
+
+
+def exactly_in(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` occurs in ``keys``, which holds that column only.
+
+    Most rows are told apart while scanning. Only those that share a bit with a key
+    outside the set are joined, so few of ``rows`` are shuffled.
+    """
+    keys = stored(keys, "keys")
+    held = stored(bitmap_of(keys, key), "held-keys")
+    others = with_membership(rows.select(key), key, held, "_held").where("_held").join(keys, key, "left_anti")
+    mixed = stored(bitmap_of(others, key), "mixed-keys")
+    likely = with_membership(with_membership(rows, key, held, "_held").where("_held").drop("_held"), key, mixed, "_mixed")
+    joined = likely.where("_mixed").join(keys, key, "left_semi")
+    return likely.where("not _mixed").unionByName(joined).drop("_mixed")

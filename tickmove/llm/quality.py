@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmove.llm.filters import likely_in
-from tickmove.llm.tables import bounded_sample, read_documents, stored, text_chunks
+from tickmove.llm.filters import exactly_in
+from tickmove.llm.tables import read_documents, text_chunks
 from tickmove.llm.words import SPACE, hash_spans, hash_words, mix, ngrams, runs, sums, utf8, word_bounds
 from tickmove.sources.tables import table_path
 
@@ -24,8 +24,6 @@ from tickmove.sources.tables import table_path
 BINS, ORDER = 1 << 16, 2
 #: Count added to each bin, as a share of an even spread, so that rare n-grams say little.
 SMOOTHING = 0.5
-#: Labelled documents that serve as trusted ones, about this many at most. The corpus is counted whole.
-TRUSTED_DOCUMENTS = 20_000
 #: Share of the trusted documents that the threshold may reject.
 TRUSTED_LOSS = 0.001
 #: Texts with fewer words, or a larger percentage of words in repeated 5-word windows, fail.
@@ -133,10 +131,8 @@ def judge(docs: DataFrame, trusted: DataFrame, id: str = "doc_id", text: str = "
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The verdict on every document, with those labelled as good for trusted ones."""
+    """The verdict on every document, with all those labelled as good for trusted ones."""
     docs = read_documents(spark, tables_dir)
     good = spark.read.parquet(table_path(tables_dir, "labels")).where("quality = 1").select("doc_id").distinct()
-    good = bounded_sample(good, TRUSTED_DOCUMENTS, "doc_id")
-    trusted = stored(likely_in(docs.select("doc_id", "text"), "doc_id", good).join(good, "doc_id", "left_semi"), "trusted-texts")
-    return judge(docs, trusted).select(
+    return judge(docs, exactly_in(docs.select("doc_id", "text"), "doc_id", good)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "likeness")
