@@ -27,6 +27,14 @@ def test_verdicts_follow_the_dates(spark):
     assert judge(spark, []).count() == 0 and judge(spark, [(1, *rows[1], "n")], []).first().blocked is False
 
 
+def test_paths_of_any_depth_and_of_parent_domains(spark):
+    entries = [("example.org/a/b", "block", 1), ("example.org/bad", "block", 1), ("example.org/a/b/fine", "allow", 1)]
+    urls = ["http://example.org/a/b", "http://example.org/A/b/c/d?q=/x", "http://www.example.org/bad/x", "http://x.www.example.org/a/b/",
+            "http://example.org/a", "http://example.org/a/bc", "http://example.org/a/b/fine/x", "http://example.org/x/bad", "http://org/bad"]
+    got = judge(spark, [(i, url, 2, None) for i, url in enumerate(urls)], entries).collect()
+    assert sorted(r.page_id for r in got if r.blocked) == [0, 1, 2, 3]
+
+
 def test_against_a_replay(spark):
     rng = random.Random(4)
     names = ["a.com", "b.a.com", "c.b.a.com", "d.com"]

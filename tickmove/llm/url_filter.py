@@ -32,13 +32,15 @@ def intervals(entries: DataFrame) -> DataFrame:
 
 
 def names_of(url: Column) -> Column:
-    """What a list may call a URL: its host, every parent domain of two labels or more, and host and first folder."""
-    host, path = F.lower(F.try_parse_url(url, F.lit("HOST"))), F.try_parse_url(url, F.lit("PATH"))
-    labels = F.split(host, r"\.")
+    """What a list may call a URL: its host and every parent domain of two labels or more, alone and with each leading part of the path."""
+    host, path = F.lower(F.try_parse_url(url, F.lit("HOST"))), F.lower(F.try_parse_url(url, F.lit("PATH")))
+    labels, folders = F.split(host, r"\."), F.split(F.coalesce(path, F.lit("")), "/")
     domains = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    folder = F.concat(host, F.lit("/"), F.lower(F.split_part(path, F.lit("/"), F.lit(2))))
-    return F.array_distinct(F.concat(domains, F.array(F.coalesce(folder, host))))
+    paths = F.transform(F.sequence(F.lit(1), F.greatest(F.size(folders) - 1, F.lit(1))),
+                        lambda i: F.array_join(F.slice(folders, 2, i), "/"))
+    below = F.flatten(F.transform(domains, lambda domain: F.transform(paths, lambda part: F.concat(domain, F.lit("/"), part))))
+    return F.array_distinct(F.concat(domains, below))
 
 
 def judged(captures: DataFrame, entries: DataFrame, url: str = "url", fetched: str = "fetched_at") -> DataFrame:
