@@ -91,3 +91,25 @@ def test_state_can_be_read_from_the_checkpoint(spark):
     kept = {(r.pane_start_ms - T0) // 1000: (r.first_price, r.last_price) for r in rows}
     assert kept == {5: (Decimal(12), Decimal(12)), 15: (Decimal(20), Decimal(21))}
     assert {r.carry_price for r in rows} == {Decimal(10)}
+
+
+def test_a_tick_far_in_the_future_is_one_more_tick(spark):
+    spec = Hopping(10, 5, grace_s=5)
+    feed, table, checkpoint = _scratch("feed"), _scratch("table"), _scratch("ckpt")
+    far = (253_402_300_000_000 - T0) // 1000
+    beyond = (9_000_000_000_000_000 - T0) // 1000
+    for i, rows in enumerate([[(1, 10), (6, 12)], [(far, 20), (beyond, 21)], [(far + 1, 22), (8, 99)]]):
+        _feed(spark, feed, i, rows, 2 * i)
+    _run(spark, feed, table, checkpoint, spec)
+    got = {(r.window_start_ms - T0) // 1000: r.difference for r in result_store.read(spark, table).collect()}
+    starts = [(T0 // 1000 + t) // 5 * 5 - T0 // 1000 for t in (far, beyond)]
+    # the last tick is late by thousands of years, so it counts nowhere
+    assert got == {-5: Decimal(0), 0: Decimal(2), 5: Decimal(2), starts[0] - 5: Decimal(10), starts[0]: Decimal(10),
+                   starts[1] - 5: Decimal(-1), starts[1]: Decimal(-1)}
+
+
+def test_the_first_millisecond_of_the_epoch_counts(spark):
+    feed, table, checkpoint = _scratch("feed"), _scratch("table"), _scratch("ckpt")
+    _feed(spark, feed, 0, [(-T0 // 1000, 3), (-T0 // 1000 + 4, 5)], 0)
+    _run(spark, feed, table, checkpoint, Hopping(10, 5))
+    assert {r.window_start_ms: r.difference for r in result_store.read(spark, table).collect()} == {0: Decimal(2)}

@@ -1,12 +1,12 @@
 """The continuous job: ticks in, a durable table of window results out.
 
 ``stream -> validate -> event time + watermark -> groupBy(key) ->
-applyInPandasWithState -> foreachBatch(upsert into the result table)``
+transformWithStateInPandas -> foreachBatch(upsert into the result table)``
 
-The watermark delay is the grace period, so a window closes once its end is
-at or before ``greatest event time seen - grace``.  The stateful function
-runs with no timeout: it compares window ends with the watermark itself, so
-a late tick still counts in the windows of its that are open.  The
+A window closes once its end is at or before ``greatest event time seen -
+grace``.  The watermark trails by the window size as well, since Spark drops every
+row behind it, while a late tick still counts in those of its windows that are open;
+the processor compares window ends with the stream clock itself.  The
 checkpoint folder holds the source offsets and the per-key state; a stopped
 job restarted on the same checkpoint resumes without losing or repeating
 ticks, and a retried batch overwrites its own folder of the result table.
@@ -14,21 +14,37 @@ ticks, and a retried batch overwrites its own folder of the result table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tickmove.functions.time import event_time
 from tickmove.operators import messages, validate
 from tickmove.sources import result_store
 from tickmove.spec import Hopping
-from tickmove.streaming.state import INPUT_COLUMNS, OUTPUT_SCHEMA, STATE_SCHEMA, pane_ends, price_move_state
+from tickmove.streaming.state import INPUT_COLUMNS, OUTPUT_SCHEMA, WATERMARK_SHIFT_MS, PriceMoves, pane_ends
 
 Consumer = Callable[[DataFrame, int], None]
 
+#: Later ticks move the stream clock no further: the start of 2262, near the end of what Python workers can be sent.
+LATEST_MS = 9_214_646_400_000
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def map_state(spark: SparkSession) -> Iterator[None]:
+    """Let a query that starts meanwhile keep map entries as rows of their own, which only this store does."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
 
 def ticks_for_state(valid: DataFrame) -> DataFrame:
     """Typed ticks shaped for the state function: ties broken by ``seq``."""
@@ -62,20 +78,21 @@ def window_updates(ticks: DataFrame, spec: Hopping, dedupe_ids: bool = False) ->
     With ``dedupe_ids``, a tick whose (key, id) was already seen within the
     watermark is dropped as a redelivery; ticks without an id are never dropped.
     """
-    watermark = f"{spec.grace_ms} milliseconds"
+    def timed(ticks: DataFrame) -> DataFrame:
+        clock = F.least(F.col("timestamp_ms"), F.lit(LATEST_MS)) + F.lit(WATERMARK_SHIFT_MS)
+        return ticks.withColumn("event_time", event_time(clock)).withWatermark(
+            "event_time", f"{spec.grace_ms + spec.size_ms} milliseconds")
+
     if dedupe_ids:
         # The dedupe needs the watermark first; its own shuffle by (key, id)
         # already spreads a hot key, so the map-side combine is not added here.
-        timed = ticks.withColumn("event_time", event_time()).withWatermark("event_time", watermark)
         identity = F.coalesce(F.col("id"), F.concat(F.lit("\u0000"), F.col("tie_hi"), F.lit(":"), F.col("tie_lo")))
-        timed = timed.withColumn("_identity", identity).dropDuplicatesWithinWatermark(["key", "_identity"])
+        shaped = timed(ticks).withColumn("_identity", identity).dropDuplicatesWithinWatermark(["key", "_identity"])
     else:
         # Map-side combine: only each pane's first and last tick reach the shuffle.
-        shaped = ticks.select(*INPUT_COLUMNS)
-        combined = shaped.mapInPandas(pane_ends(spec), shaped.schema)
-        timed = combined.withColumn("event_time", event_time()).withWatermark("event_time", watermark)
-    return timed.select(*INPUT_COLUMNS, "event_time").groupBy("key").applyInPandasWithState(
-        price_move_state(spec), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        shaped = timed(ticks.select(*INPUT_COLUMNS).mapInPandas(pane_ends(spec), ticks.select(*INPUT_COLUMNS).schema))
+    return shaped.select(*INPUT_COLUMNS, "event_time").groupBy("key").transformWithStateInPandas(
+        PriceMoves(spec), OUTPUT_SCHEMA, "Update", "EventTime"
     )
 
 
@@ -117,7 +134,8 @@ def start_to_table(
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    with map_state(updates.sparkSession):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -135,22 +153,13 @@ def state_panes(spark: SparkSession, checkpoint_dir: str, spec: Hopping) -> Data
     of the last tick), with the key's ``carry_price``: the last price of the
     panes already dropped, which later windows still use as their baseline.
     """
-    stored = spark.read.format("statestore").load(checkpoint_dir)
-    v = "value.groupState"
-    panes = F.arrays_zip(
-        F.col(f"{v}.pane").alias("pane"), F.col(f"{v}.first_price").alias("first_price"),
-        F.col(f"{v}.last_price").alias("last_price"), F.col(f"{v}.last_id").alias("last_id"),
-    )
-    exploded = stored.select(
+    def variable(name: str) -> DataFrame:
+        return spark.read.format("statestore").option("stateVarName", name).load(checkpoint_dir)
+
+    panes = variable("panes").select(
         F.col("key.key").alias("key"),
-        F.when(F.col(f"{v}.carry_set"), F.col(f"{v}.carry_price")).alias("carry_price"),
-        F.explode_outer(panes).alias("p"),
-    )
-    return exploded.select(
-        "key",
-        (F.col("p.pane") * F.lit(spec.pane_ms)).alias("pane_start_ms"),
-        F.col("p.first_price").alias("first_price"),
-        F.col("p.last_price").alias("last_price"),
-        F.col("p.last_id").alias("last_id"),
-        "carry_price",
+        (F.col("user_map_key.pane") * F.lit(spec.pane_ms)).alias("pane_start_ms"),
+        *[F.col(f"user_map_value.{c}").alias(c) for c in ("first_price", "last_price", "last_id")],
     )
+    carry = variable("carry").select(F.col("key.key").alias("key"), F.col("value.price").alias("carry_price"))
+    return panes.join(carry, "key", "full")
