@@ -18,6 +18,12 @@ def series(spark):
     return spark.createDataFrame(rows, "k string, pos bigint, v bigint")
 
 
+@pytest.fixture(params=[2, 4096], autouse=True)
+def fan(request, monkeypatch):
+    """Few and many buckets of rows in each bucket of the summary."""
+    monkeypatch.setattr(scan, "FAN", request.param)
+
+
 @pytest.mark.parametrize("width", [1, 7, 50, 10_000])
 def test_previous_values(spark, series, width):
     got = scan.previous_values(series, ["k"], ["pos"], scan.bucket_of("pos", width), ["v"])
@@ -37,6 +43,28 @@ def test_running_max_and_row_numbers(spark, series, width):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
+@pytest.mark.parametrize("width", [1, 10_000])
+def test_running_sum(spark, series, width):
+    got = scan.running_sum(series, ["k"], ["pos"], scan.bucket_of("pos", width), "v", "s")
+    want = series.withColumn("s", F.sum("v").over(Window.partitionBy("k").orderBy("pos")))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_rows_are_shuffled_once(spark, series):
+    """With broadcasts off, the rows and the summary joined to them read one exchange of the rows."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = scan.previous_values(series, ["k"], ["pos"], scan.bucket_of("pos", 7), ["v"])
+        out.collect()
+        plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffles = [line for line in plan.splitlines() if "- Exchange" in line and "_upper" not in line and "_bucket" in line]
+    # one of the rows, one of what each bucket carries in
+    assert plan.count("Scan ExistingRDD") == 1 and len(shuffles) == 2
+
+
 @pytest.mark.parametrize("width", [1, 10, 10_000])
 def test_as_of_before(spark, series, width):
     probes = spark.createDataFrame([("a", p) for p in range(0, 900, 37)] + [("b", 3), ("c", 50)], "k string, pos bigint")

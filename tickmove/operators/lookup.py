@@ -1,31 +1,18 @@
-"""Joins against small lookup tables whose size is checked before broadcasting."""
+"""The listed pair codes, shaped for joins.
+
+The pair list is small, and Spark broadcasts it by its own threshold; a list beyond
+that is joined by a shuffle, with the same result.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it provably holds at most ``max_rows`` rows.
-
-    The bound is checked with a ``limit(max_rows + 1).count()`` job, which stops
-    reading as soon as the bound is exceeded.  A larger side is returned
-    unmarked, so the planner falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def listed_ccy(pairs: DataFrame) -> DataFrame:
     """The allowed ``ccy`` codes, one row each, with a ``listed`` flag for outer joins."""
-    return bounded_broadcast(
-        pairs.select("ccy").where(F.col("ccy").isNotNull()).distinct().withColumn("listed", F.lit(True))
-    )
+    return pairs.select("ccy").where(F.col("ccy").isNotNull()).distinct().withColumn("listed", F.lit(True))
 
 
 def allowed_ccy(pairs: DataFrame) -> DataFrame:
@@ -35,4 +22,4 @@ def allowed_ccy(pairs: DataFrame) -> DataFrame:
     if a code were listed twice, so no ``distinct`` (and no shuffle) is needed.
     """
     no_code = pairs.sparkSession.range(1).select(F.lit(None).cast("string").alias("ccy"))
-    return bounded_broadcast(pairs.select("ccy").unionByName(no_code))
+    return pairs.select("ccy").unionByName(no_code)

@@ -30,6 +30,7 @@ arrival sequence); panes then keep their earliest and latest arrivals.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,12 @@ from tickmove.spec import Hopping
 TICK_ARRIVAL = ("seq",)
 LOG_ARRIVAL = ("partition", "offset")
 
+# Panes that wider ones are put together from: a second, a minute and an hour.
+UNITS_MS = (1_000, 60_000, 3_600_000)
+
+# Bucket of history closes in time: at most one per minute, so a few thousand rows.
+CLOSE_BUCKET_MS = 3 * 86_400_000
+
 WINDOW_COLUMNS = ["key", "window_start_ms", "window_end_ms"]
 
 
@@ -137,17 +144,30 @@ def price_difference_by_spec(valid: DataFrame, specs: DataFrame, arrival: Sequen
     """``spec_id`` plus the net price move for every row of a table of window settings.
 
     The settings take part as data, so one plan serves any number of them. Ticks
-    are read once and reduced to panes of one second, then to the few pane widths
-    that the settings use; settings with the same width share its panes.
+    are reduced to panes of one second, then to minutes and hours, and from these to the
+    few pane widths that the settings use; settings with the same width share its panes.
     """
     settings = with_pane_width(specs)
-    seconds = event_panes(valid, 1000, arrival)
-    # every width needs every pane; there are far fewer widths than settings
-    wide = seconds.crossJoin(settings.select("pane_ms").distinct())
-    pane = F.call_function("div", F.col("pane") * 1000, F.col("pane_ms"))
-    panes = wide.groupBy("key", "pane_ms", pane.alias("wide_pane")).agg(
-        F.min_by("first_price", "pane").alias("first_price"), F.max_by("last_price", "pane").alias("last_price")
-    ).withColumnRenamed("wide_pane", "pane")
+
+    def wider(panes: DataFrame, width: Column) -> DataFrame:
+        """The panes (``key, pane_ms, start_ms``) put together to panes of ``width``, a multiple of theirs."""
+        start = F.col("start_ms") - F.pmod("start_ms", "width_ms")
+        return panes.withColumn("width_ms", width).groupBy("key", "width_ms", start.alias("start")).agg(
+            F.min_by("first_price", "start_ms").alias("first_price"), F.max_by("last_price", "start_ms").alias("last_price")
+        ).withColumnsRenamed({"width_ms": "pane_ms", "start": "start_ms"})
+
+    # each width is put together from the widest of these units that divides it, so few rows are read for the wide ones
+    unit = F.lit(None)
+    for ms in sorted(UNITS_MS):
+        unit = F.when(F.col("pane_ms") % ms == 0, ms).otherwise(unit)
+    widths = settings.select("pane_ms", unit.alias("unit")).distinct()
+    narrow = event_panes(valid, UNITS_MS[0], arrival).withColumn("start_ms", F.col("pane") * UNITS_MS[0])
+    parts = []
+    for ms in UNITS_MS:
+        narrow = wider(narrow, F.lit(ms).cast("long")) if parts else narrow
+        wanted = widths.where(F.col("unit") == ms).agg(F.collect_set("pane_ms")).scalar()
+        parts.append(wider(narrow, F.explode(wanted)))
+    panes = reduce(DataFrame.unionByName, parts).withColumn("pane", F.call_function("div", F.col("start_ms"), F.col("pane_ms")))
     panes = scan.previous_values(
         panes, ["key", "pane_ms"], ["pane"], scan.bucket_of("pane", scan.PANE_BUCKET), ["last_price"]
     )
@@ -252,19 +272,27 @@ def running_difference(valid: DataFrame, spec: Hopping, order: str = "event") ->
     The value is the tick's price minus the window's baseline, so a window's
     row for its closing tick equals its final difference.  Both the baselines
     and the per-tick rows start from one de-duplicated input, so the two
-    branches share a single shuffle and the ticks are read once.  Each pane gets
-    the list of its windows' baselines, so a tick is joined once and multiplied
-    only afterwards.
+    branches share a single shuffle and the ticks are read once.  Time is cut into
+    spans of one window size: all windows of a tick start in its own span or the one
+    before. Each span gets the list of these windows, so a tick is joined once and
+    multiplied only afterwards.
     """
     build = {"event": event_windows, "arrival": arrival_windows}[order]
     ticks = valid.dropDuplicates(["seq"])
     baselines = build(ticks, spec).select("key", "window_start_ms", "baseline")
-    first_pane = floor_div(F.col("window_start_ms"), spec.pane_ms)
-    held = F.explode(F.sequence(first_pane, first_pane + F.lit(spec.size_ms // spec.pane_ms - 1))).alias("pane")
-    windows = baselines.select("key", held, F.struct("window_start_ms", "baseline").alias("window"))
-    by_pane = windows.groupBy("key", "pane").agg(F.collect_list("window").alias("windows"))
-    joined = ticks.select("key", _pane(spec), "seq", "price").join(by_pane, on=["key", "pane"])
-    return joined.select("key", "seq", "price", F.inline("windows")).select(
+    span = floor_div(F.col("window_start_ms"), spec.size_ms)
+    by_span = baselines.select(
+        "key", F.explode(F.array(span, span + 1)).alias("span"), F.struct("window_start_ms", "baseline").alias("window")
+    ).groupBy("key", "span").agg(F.collect_list("window").alias("windows"))
+    joined = ticks.select("key", floor_div(F.col("timestamp_ms"), spec.size_ms).alias("span"), "timestamp_ms", "seq", "price").join(
+        by_span, on=["key", "span"]
+    )
+
+    def holds(window: Column) -> Column:
+        age = F.col("timestamp_ms") - window.window_start_ms
+        return (age >= 0) & (age < spec.size_ms)
+
+    return joined.select("key", "seq", "price", F.inline(F.filter("windows", holds))).select(
         "key",
         "window_start_ms",
         (F.col("window_start_ms") + F.lit(spec.size_ms)).alias("window_end_ms"),
@@ -314,19 +342,19 @@ def seeded_price_difference(valid: DataFrame, history: DataFrame, spec: Hopping)
 
     For a window with no earlier tick, the baseline is the key's latest
     history price closing before the window starts, else the window's first
-    tick.  History rows never create windows.
+    tick.  History rows never create windows, and only cold windows are looked up.
     """
     windows = event_windows(valid, spec)
     closes = (
         history.where(F.col("price").isNotNull())
         .select("key", F.col("close_ms").alias("pos"), F.col("price").alias("close_price"))
     )
-    probes = windows.withColumn("pos", F.col("window_start_ms"))
-    seeded = scan.as_of_before(closes, probes, ["key"], "pos", ["close_price"], 3_600_000)
-    baseline = F.when(F.col("cold"), F.coalesce("asof_close_price", "baseline")).otherwise(F.col("baseline"))
-    return seeded.select(
-        *WINDOW_COLUMNS, (F.col("last_price") - baseline).cast(DIFFERENCE).alias("difference")
+    probes = windows.where("cold").withColumn("pos", F.col("window_start_ms"))
+    seeded = scan.as_of_before(closes, probes, ["key"], "pos", ["close_price"], CLOSE_BUCKET_MS).withColumn(
+        "baseline", F.coalesce("asof_close_price", "baseline")
     )
+    move = (F.col("last_price") - F.col("baseline")).cast(DIFFERENCE).alias("difference")
+    return windows.where("not cold").select(*WINDOW_COLUMNS, move).unionByName(seeded.select(*WINDOW_COLUMNS, move))
 
 
 def window_coverage(valid: DataFrame, spec: Hopping) -> DataFrame:
