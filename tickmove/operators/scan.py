@@ -267,18 +267,19 @@ def as_of_before(
     values: Sequence[str],
     bucket_width: int,
     prefix: str = "asof_",
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """For each probe row, the ``values`` of the latest ``data`` row of its series with a smaller ``pos``.
 
     A backward as-of join done as one scan over the union of both inputs:
     probes sort before data rows at the same position, so equal positions do
-    not match.  Data rows need non-null ``values``; probes keep all their
-    columns.  Neither side is broadcast or collected.
+    not match.  Each value is the latest that isn't null, and ``ties`` order data rows
+    at one position.  Probes keep all their columns.  Neither side is broadcast or collected.
     """
-    tagged = data.select(*keys, pos, *values, F.lit(1).alias("_kind")).unionByName(
+    tagged = data.select(*keys, pos, *ties, *values, F.lit(1).alias("_kind")).unionByName(
         probes.withColumn("_kind", F.lit(0)), allowMissingColumns=True
     )
-    scanned = last_known(tagged, keys, [pos, "_kind"], bucket_of(pos, bucket_width), values, prefix=prefix)
+    scanned = last_known(tagged, keys, [pos, "_kind", *ties], bucket_of(pos, bucket_width), values, prefix=prefix)
     return scanned.where(F.col("_kind") == 0).select(
         *[F.col(c) for c in probes.columns], *[F.col(prefix + v) for v in values]
     )

@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 
 from tickmove.operators import messages, scan
 
+SPLIT_SCHEMA = (
+    "key_bytes binary, value binary, partition int, offset bigint, key string, status string, id string, "
+    "timestamp_ms bigint, ccy string, price decimal(27,8), reject_reason string, part string"
+)
+
 
 def publish(spark: SparkSession, encoded: DataFrame, out_dir: str, partitions: int) -> DataFrame:
     """Write ``seq, key, value`` messages to a log of ``partitions`` partitions and read them back.
@@ -66,13 +71,17 @@ def write_split(spark: SparkSession, reasoned: DataFrame, out_dir: str) -> DataF
     return read_quarantine(spark, out_dir)
 
 
+def _read_split(spark: SparkSession, out_dir: str, part: str) -> DataFrame:
+    return spark.read.schema(SPLIT_SCHEMA).parquet(out_dir).where(F.col("part") == part)
+
+
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rejected messages of a split log, bytes untouched, with their reasons."""
-    return spark.read.parquet(out_dir).where(F.col("part") == "quarantine").select(
+    return _read_split(spark, out_dir, "quarantine").select(
         "partition", "offset", F.col("key_bytes").alias("key"), "value", "reject_reason"
     )
 
 
 def read_accepted(spark: SparkSession, out_dir: str) -> DataFrame:
     """The decoded ticks of a split log."""
-    return spark.read.parquet(out_dir).where(F.col("part") == "ticks").select(*messages.TICK_COLUMNS)
+    return _read_split(spark, out_dir, "ticks").select(*messages.TICK_COLUMNS)

@@ -62,14 +62,18 @@ def messages_for_state(usable: DataFrame) -> DataFrame:
 
 
 def validated_ticks(stream: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Usable ticks of a typed tick stream, joined against the (static, size-checked) pair list."""
+    """Usable ticks of a typed tick stream, joined against the static pair list."""
     return ticks_for_state(validate.valid_ticks(stream, pairs))
 
 
+def usable_messages(log: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Usable ticks decoded from messages (``key, value, partition, offset``), streaming or not."""
+    return messages.accepted(messages.with_reasons(messages.decode(log), pairs))
+
+
 def validated_messages(stream: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Usable ticks decoded from a message stream (``key, value, partition, offset``)."""
-    reasoned = messages.with_reasons(messages.decode(stream), pairs)
-    return messages_for_state(messages.accepted(reasoned))
+    """Usable ticks of a message stream, shaped for the state function."""
+    return messages_for_state(usable_messages(stream, pairs))
 
 
 def window_updates(ticks: DataFrame, spec: Hopping, dedupe_ids: bool = False) -> DataFrame:
