@@ -14,6 +14,8 @@ BLOCK = 1 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes between terms, which are runs of ASCII letters and digits and of all other characters beyond ASCII.
+SIGNS = np.array([not (chr(b).isalnum() and b < 0x80 or b >= 0x80) for b in range(256)])
 _VALUE = np.random.Generator(np.random.PCG64(20)).integers(0, 1 << 64, 256, np.uint64)
 _LOWER = _VALUE.copy()
 _LOWER[ord("A"):ord("Z") + 1] = _VALUE[ord("a"):ord("z") + 1]
@@ -82,6 +84,13 @@ def hash_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndar
     return hash_spans(data, starts, ends, lower), words
 
 
+def hash_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As ``hash_words`` for terms, which punctuation ends as well, with A-Z read as a-z."""
+    data, at = utf8(texts)
+    starts, ends, terms = word_bounds(data, at, SIGNS)
+    return hash_spans(data, starts, ends), terms
+
+
 def runs(at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """First entry of every run of ``n`` entries that lies within one text, and the number of runs before each text."""
     counts = np.maximum(np.diff(at) - n + 1, 0)
