@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import mmap
 import os
 import tempfile
 import uuid
@@ -21,6 +22,11 @@ def save(folder: str, values: np.ndarray) -> str:
     return f"{folder}/{name}"
 
 
+def _mapped(file, dtype: str) -> np.ndarray:
+    """The array in an open file. The map outlives the file, which can be closed, so arrays don't use up a worker's open files."""
+    return np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False), dtype)
+
+
 @lru_cache(maxsize=None)
 def load(path: str, dtype: str) -> np.ndarray:
     """The array in a file, mapped rather than read. A file in a remote store is first copied to the worker's own disk."""
@@ -28,11 +34,11 @@ def load(path: str, dtype: str) -> np.ndarray:
     if not store.get_file_info(name).size:
         return np.zeros(0, dtype)
     if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(name, dtype, "r")
-    copy = tempfile.NamedTemporaryFile(delete=False)
-    with store.open_input_stream(name) as source, copy:
-        while block := source.read(1 << 24):
-            copy.write(block)
-    values = np.memmap(copy.name, dtype, "r")
-    os.unlink(copy.name)
-    return values
+        with open(name, "rb") as file:
+            return _mapped(file, dtype)
+    with tempfile.TemporaryFile() as copy:
+        with store.open_input_stream(name) as source:
+            while block := source.read(1 << 24):
+                copy.write(block)
+        copy.flush()
+        return _mapped(copy, dtype)

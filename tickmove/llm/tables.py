@@ -31,14 +31,14 @@ def bounded_sample(df: DataFrame, rows: int, id: str) -> DataFrame:
     return df if total <= rows else df.where(F.pmod(F.xxhash64(id), F.lit(total)) < rows)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once under the shared checkpoint folder and read back.
 
     What follows then reads finished files: a lost executor costs a re-read, not
     a recomputation, and nothing upstream runs twice.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -23,6 +23,9 @@ SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Characters of a long text that are encoded at a time.
 PIECE_CHARS = 1 << 16
 
+#: White space longer than this is encoded by the tokenizer's own library, since the fast one's pattern search gives up on it.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % PIECE_CHARS)
+
 Encode = Callable[[list[str]], list[Sequence[int]]]
 
 
@@ -35,6 +38,21 @@ def safe_pieces(text: str, chars: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def around_long_space(text: str, special: tuple[str, ...] = ()) -> Iterator[tuple[str, bool]]:
+    """The text in order as (part, whether it is long white space), cut where no token can cross.
+
+    The last white-space sign before other text may open the next token, so it goes with
+    that text; before one of the ``special`` strings it can't.
+    """
+    start = 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) or special and text.startswith(special, run.end()) else run.end() - 1
+        yield text[start:run.start()], False
+        yield text[run.start():end], True
+        start = end
+    yield text[start:], False
+
+
 def _byte_letters() -> dict[str, int]:
     """The letters that byte-level vocabularies write bytes with: visible Latin-1 as itself, the rest from 256 on."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -59,18 +77,42 @@ def _as_ranks(spec: dict) -> tiktoken.Encoding | None:
     return tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
-@lru_cache(maxsize=2)
-def encoder(tokenizer_file: str) -> Encode:
-    """A function from texts to their ids, loaded once for each worker process."""
+@lru_cache(maxsize=4)
+def encoder(tokenizer_file: str, plain: bool = False) -> Encode:
+    """A function from texts to their ids, loaded once for each worker process. ``plain`` reads special strings as any other text."""
     if tokenizer_file.endswith(".model"):
         return sentencepiece.SentencePieceProcessor(model_file=tokenizer_file).encode
     with open(tokenizer_file, encoding="utf-8") as f:
         fast = _as_ranks(json.load(f))
+    slow = tokenizers.Tokenizer.from_file(tokenizer_file)
+    slow.encode_special_tokens = plain
+
+    def by_library(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in slow.encode_batch_fast(texts, add_special_tokens=False)]
+
     if fast is None:
-        slow = tokenizers.Tokenizer.from_file(tokenizer_file)
-        return lambda texts: [e.ids for e in slow.encode_batch_fast(texts, add_special_tokens=False)]
+        return by_library
+    special = () if plain else tuple(fast.special_tokens_set)
+
+    def one(text: str) -> list[int]:
+        return fast.encode_ordinary(text) if plain else fast.encode(text, allowed_special="all")
+
+    def long(text: str) -> Iterator[int]:
+        for part, space in around_long_space(text, special):
+            for piece in [part] if space else safe_pieces(part):
+                yield from by_library([piece])[0] if space else one(piece)
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [[i for piece in safe_pieces(text) for i in fast.encode(piece, allowed_special="all")]
-                if len(text) > PIECE_CHARS else fast.encode(text, allowed_special="all") for text in texts]
-    return encode
+    return lambda texts: [list(long(text)) if len(text) > PIECE_CHARS else one(text) for text in texts]
+
+
+def token_bytes(tokenizer_file: str) -> list[bytes]:
+    """The bytes that each id of a byte-level ``.json`` vocabulary or of a ``.model`` stands for."""
+    if tokenizer_file.endswith(".model"):
+        model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file)
+        return [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("\u2581", " ").encode()
+                for i in range(model.get_piece_size())]
+    letters, vocabulary = _byte_letters(), tokenizers.Tokenizer.from_file(tokenizer_file).get_vocab()
+    out = [b""] * (max(vocabulary.values()) + 1)
+    for token, i in vocabulary.items():
+        out[i] = bytes(map(letters.__getitem__, token)) if all(c in letters for c in token) else token.encode()
+    return out
