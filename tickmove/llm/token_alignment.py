@@ -30,13 +30,13 @@ from tickmove.llm.tokenizers import encoder, token_bytes
 from tickmove.sources.workspace import fresh_dir
 
 #: Links that a task counts before it hands its counts on.
-FLUSH_LINKS = 1 << 23
+FLUSH_LINKS = 1 << 21
 #: Ids of the first tokenizer whose links are kept together.
 SHARD_IDS = 1 << 11
 #: A link is one number: the first tokenizer's id times this, plus the second one's.
 LINK = 1 << 20
 #: Tokens of both tokenizers that are aligned at a time.
-BATCH_TOKENS = 1 << 20
+BATCH_TOKENS = 1 << 18
 
 
 def gallop(asked: np.ndarray, guess: np.ndarray, ends: np.ndarray) -> np.ndarray:
