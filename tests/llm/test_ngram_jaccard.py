@@ -57,16 +57,17 @@ def edited_copies(rng: random.Random) -> list[str]:
     return out
 
 
-@pytest.mark.parametrize("n,percent", [(3, 90), (5, 80), (1, 90)])
-def test_groups_match_all_pairs(spark, n, percent, monkeypatch):
+@pytest.mark.parametrize("n,percent,few", [(3, 90, 32), (5, 80, 32), (5, 80, 2), (1, 90, 2), (2, 50, 3)])
+def test_groups_match_all_pairs(spark, n, percent, few, monkeypatch):
     monkeypatch.setattr(ngram_jaccard, "BLOCK_NGRAMS", 1500)
+    monkeypatch.setattr(ngram_jaccard, "FEW", few)
     texts = edited_copies(random.Random(n)) + [None, "", " \n", "A b", "a B"]
     got = {r.doc_id: tuple(r)[1:] for r in ngram_jaccard.near_duplicates(documents(spark, texts), n, percent).collect()}
     assert got == brute_force(dict(enumerate(texts)), n, percent)
 
 
-@pytest.mark.parametrize("percent", [80, 90, 95])
-def test_linked_sets_share_an_index_entry(percent):
+@pytest.mark.parametrize("percent", [50, 60, 80, 90, 95])
+def test_linked_sets_share_more_entries_than_they_may_leave_out(percent):
     rng = np.random.default_rng(percent)
     for size in [*range(1, 60), 90, 91, 139, 140, 500, 2000]:
         for _ in range(20):
@@ -76,8 +77,29 @@ def test_linked_sets_share_an_index_entry(percent):
             one, two = np.unique(one), np.unique(np.concatenate([one[gone:], new]))
             common = len(np.intersect1d(one, two))
             if 100 * common >= percent * (len(one) + len(two) - common) and not np.array_equal(one, two):
-                a, b = ngram_jaccard.index_entries(one, percent), ngram_jaccard.index_entries(two, percent)
-                assert len(np.intersect1d(a, b)), (size, gone, len(new))
+                (a, slack_a), (b, slack_b) = ngram_jaccard.index_entries(one, percent), ngram_jaccard.index_entries(two, percent)
+                assert len(np.intersect1d(a, b)) > max(slack_a, slack_b), (size, gone, len(new))
+
+
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(1)
+    for size in [1, 10, 300, 60_000]:
+        one, two = (rng.integers(0, 1 << 64, size, np.uint64) for _ in range(2))
+        two[:size // 2] = one[:size // 2]
+        apart = np.abs(ngram_jaccard.sketch(one).astype(int) - ngram_jaccard.sketch(two)).sum()
+        assert apart <= len(np.setxor1d(one, two))
+
+
+def test_a_passage_in_most_documents_and_very_long_texts(spark):
+    """Texts made up for the test: a third of each is one common passage, and two long ones almost equal each other."""
+    rng = random.Random(6)
+    passage = [f"p{i}" for i in range(60)]
+    texts = [" ".join(passage + [f"w{rng.randrange(5000)}" for _ in range(90)]) for _ in range(150)]
+    texts += [text + " more" for text in texts[:40]]
+    long = [f"v{rng.randrange(100_000)}" for _ in range(60_000)]
+    texts += [" ".join(long), " ".join(long[500:])]
+    got = {r.doc_id: tuple(r)[1:] for r in ngram_jaccard.near_duplicates(documents(spark, texts), 5, 80).collect()}
+    assert got == brute_force(dict(enumerate(texts)), 5, 80)
 
 
 def test_documents(spark):

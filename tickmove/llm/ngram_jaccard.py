@@ -8,10 +8,17 @@ some segments by that subset's one-deletion neighbours as well. How many segment
 are of which kind is chosen per band of set sizes, by the cost of index rows
 against that of chance agreements.
 
-Sets that share an index entry form families, and all sets of a family are compared
-exactly. A large family is compared block against block, in tasks of bounded size
-that return only the links needed to connect it. Equal sets are joined before all
-this, so copies cost nothing. N-grams and sets are told apart by 64-bit hashes.
+There are some more segments than that, so linked sets agree in several. A set may then
+leave out the entries that very many sets share, such as those of a passage found
+everywhere, as long as they are fewer than these agreements. Sets that meet at a rarer entry
+are compared in pairs, first by size and by a sketch that can only understate how much
+they differ. Sets made up mostly of common entries are put together with those that share them.
+
+What is left forms families, and all sets of a family are compared exactly. A large
+family is compared block against block, in tasks of bounded size that return only the
+links needed to connect it. Equal sets are joined before all this, so copies cost
+nothing. The index is computed from the texts whenever it is read, never stored.
+N-grams and sets are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -31,11 +38,15 @@ from tickmove.llm.words import hash_words, mix, ngrams
 
 #: Upper ends of size bands grow by this factor.
 BAND_GROWTH = 1.5
-#: Differences that segments can absorb beyond the needed ones. It lets sets leave out their
-#: empty segments, which would agree with those of many unrelated sets.
-SPARE = 2
+#: Differences that segments can absorb beyond the needed ones: so many, and one for each so many
+#: needed ones. It lets sets leave out empty segments, and entries that very many sets have.
+SPARE, SPARE_SHARE = 2, 5
 #: Index rows that one expected chance agreement is worth.
-CANDIDATE_COST = 200
+CANDIDATE_COST = 1
+#: Sets that share an entry are compared in pairs up to this number.
+FEW = 32
+#: A sketch has two to this power counts, of a byte each.
+SKETCH_BITS = 7
 #: N-grams (and a flat charge for each set) that one side of a comparison holds.
 BLOCK_NGRAMS, SET_CHARGE = 500_000, 250
 #: Columns of the matrices that count common n-grams.
@@ -62,33 +73,40 @@ def band(k: int) -> tuple[int, int]:
 
 
 @lru_cache(maxsize=None)
-def allocation(k: int, percent: int) -> tuple[int, int]:
-    """Segments of band ``k`` that must agree exactly, and segments that may differ in one n-gram."""
+def allocation(k: int, percent: int) -> tuple[int, int, int]:
+    """Segments of band ``k`` that must agree exactly, segments that may differ in one n-gram, and how much more than
+    the needed difference they absorb: a segment of the first kind absorbs one n-gram, one of the second two."""
     low, high = band(k)
     differences = (100 - percent) * high // percent
     if not differences:
-        return 0, 0
+        return 0, 0, 0
     plans = []
-    for loose in range(differences // 2 + 2 + SPARE):
-        spare = 0 if loose == 1 and differences == 1 else SPARE
+    for loose in range(differences // 2 + 2):
+        spare = 0 if loose == 1 and differences == 1 else SPARE + differences // SPARE_SHARE
         strict = max(0, differences + 1 + spare - 2 * loose)
         share = low / (strict + 2 * loose)
         chance = strict * 0.5 ** share + loose * 0.5 ** (2 * share)
-        plans.append((strict + loose * (2 * share + 2) + CANDIDATE_COST * chance, strict, loose))
+        plans.append((strict + loose * (2 * share + 2) + CANDIDATE_COST * chance, strict, loose, spare))
     return min(plans)[1:]
 
 
-def index_entries(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Index entries of one set: it shares an entry with every other set that it links to."""
+def index_entries(grams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Index entries of one set, and how many of them it can do without.
+
+    Two sets that link agree in more segments than the second number tells, so they share
+    an entry still when each leaves out that many of its own at most.
+    """
     size, k = len(grams), 0
     while band(k)[1] < size:
         k += 1
-    # smaller partners may lie in the band below, whose segments both sides then use
-    bands = [k] if not k or 100 * band(k - 1)[1] < percent * size else [k - 1, k]
-    values, out = mix(grams), []
+    # smaller partners may lie in lower bands, whose segments both sides then use
+    bands = [k]
+    while bands[-1] and 100 * band(bands[-1] - 1)[1] >= percent * size:
+        bands.append(bands[-1] - 1)
+    values, out, slack = mix(grams), [], []
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
     for k in bands:
-        strict, loose = allocation(k, percent)
+        strict, loose, spare = allocation(k, percent)
         shares = strict + 2 * loose
         if not shares:
             continue
@@ -102,25 +120,46 @@ def index_entries(grams: np.ndarray, percent: int) -> np.ndarray:
         empty = np.concatenate([held[:strict] == 0, held[strict:] <= 1])
         out.append((whole + tags)[held > 0])
         out.append((whole[segment] - values + tags[segment])[one_less & (held[segment] > 1)])
-        spare = 0 if (strict, loose) == (0, 1) else SPARE
-        if empty[:strict].sum() + 2 * empty[strict:].sum() > spare:
+        # empty segments agree with those of many unrelated sets, so they are left out where the others do
+        missing = int(empty[:strict].sum() + 2 * empty[strict:].sum())
+        if missing > spare:
             out.append(tags[empty])
-    return np.unique(mix(np.concatenate(out))) if out else np.zeros(0, np.uint64)
+        slack.append(max(0, spare - missing) // (2 if loose else 1))
+    return (np.unique(mix(np.concatenate(out))), min(slack)) if out else (np.zeros(0, np.uint64), 0)
 
 
-def _indexed(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """(doc, size, set, entries) of every row; ``set`` is a hash of the whole set, null if it is empty."""
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """How many n-grams fall in each part of the universe. Two sets differ in at least as many as their sketches do."""
+    return np.minimum(np.bincount((grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=1 << SKETCH_BITS), 255).astype(np.uint8)
+
+
+def _described(docs: DataFrame, n: int) -> DataFrame:
+    """(doc, size, set, sketch) of every row; ``set`` is a hash of the whole set, null if it is empty."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_chunks(batches, "text"):
             sets = sets_of(texts, n)
-            entries = [index_entries(s, percent) if len(s) else s for s in sets]
-            ends = np.concatenate([[0], np.cumsum([len(e) for e in entries])]).astype(np.int32)
-            flat = np.concatenate(entries).view(np.int64)
-            ids = [int(mix(mix(s).sum(keepdims=True)).view(np.int64)[0]) if len(s) else None for s in sets]
-            yield pa.record_batch([rows.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()),
-                                   pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["doc", "size", "set", "entries"])
+            yield pa.record_batch([rows.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
+                                   pa.array([sketch(s).tobytes() if len(s) else None for s in sets], pa.binary())], ["doc", "size", "set", "sketch"])
+
+    return docs.mapInArrow(describe, "doc bigint, size bigint, set bigint, sketch binary")
 
-    return docs.mapInArrow(index, "doc bigint, size bigint, set bigint, entries array<bigint>")
+
+def set_id(grams: np.ndarray) -> int:
+    return int(mix(mix(grams).sum(keepdims=True)).view(np.int64)[0])
+
+
+def _entries(texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """(set, slack, entry): the index, computed from the texts whenever it is read."""
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, part in text_chunks(batches, "text"):
+            sets = [s for s in sets_of(part, n) if len(s)]
+            found = [index_entries(s, percent) for s in sets]
+            ends = np.concatenate([[0], np.cumsum([len(e) for e, _ in found])]).astype(np.int32)
+            flat = np.concatenate([np.zeros(0, np.uint64), *[e for e, _ in found]]).view(np.int64)
+            yield pa.record_batch([pa.array(list(map(set_id, sets)), pa.int64()), pa.array([slack for _, slack in found], pa.int64()),
+                                   pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["set", "slack", "entries"])
+
+    return texts.select("text").mapInArrow(index, "set bigint, slack bigint, entries array<bigint>").select("set", "slack", F.explode("entries").alias("entry"))
 
 
 def connect(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -168,6 +207,38 @@ def _verified(families: DataFrame, texts: DataFrame, n: int, percent: int) -> Da
     return dealt.join(texts, "doc").groupBy("family", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sizes and sketches leave room for a link."""
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                one, two = (np.stack([np.frombuffer(x, np.uint8) for x in batch.column(f"sketch_{s}").to_pylist()]).astype(np.int64) for s in "ab")
+                apart, sizes = np.abs(one - two).sum(axis=1), batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+                yield batch.select(["a", "b"]).filter(pa.array(100 * (sizes - apart) >= percent * (sizes + apart)))
+
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("set").alias(side), F.col("size").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+    near = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    return pairs.where(near).mapInArrow(judge, "a bigint, b bigint")
+
+
+def _candidates(texts: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets that connect all those that may link."""
+    entries = _entries(texts, n, percent)
+    shared = stored(entries.groupBy("entry").agg(F.count(F.lit(1)).alias("n"), F.min("set").alias("least"), F.max("set").alias("most"))
+                    .where("least <> most").select("entry", "n"), "shared-entries")
+    held = stored(likely_in(entries, "entry", shared).join(shared, "entry"), "held-entries")
+    few = held.where(F.col("n") <= FEW).groupBy("entry").agg(F.array_sort(F.collect_set("set")).alias("sets"))
+    both = F.expr("flatten(transform(sets, (a, i) -> transform(slice(sets, i + 2, size(sets)), b -> struct(a, b))))")
+    pairs = _possible(few.select(F.inline(both).alias("a", "b")).distinct(), sets, percent)
+    # a set with no more common entries than it can do without meets its partners at others
+    many = held.where(F.col("n") > FEW)
+    bound = many.groupBy("set").agg(F.count(F.lit(1)).alias("common"), F.min("slack").alias("slack")).where("common > slack")
+    kept = stored(many.join(bound.select("set"), "set", "left_semi").select("entry", "set"), "common-entries")
+    first = kept.groupBy("entry").agg(F.min("set").alias("b"))
+    return pairs.unionByName(kept.join(first, "entry").where("set <> b").select(F.col("set").alias("a"), "b").distinct())
+
+
 def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: ``id``, n_shingles, component_id.
 
@@ -179,14 +250,12 @@ def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90, id: str = "d
     columns are ignored, so their names can't clash.
     """
     texts = docs.select(F.col(id).cast("bigint").alias("doc"), F.col(text).alias("text"))
-    indexed = stored(_indexed(texts, n, percent), "ngram-index")
-    entries = indexed.where("doc is not null").select("set", F.explode("entries").alias("entry"))
-    shared = stored(entries.groupBy("entry").agg(F.min("set").alias("lead"), F.max("set").alias("last"))
-                    .where("lead <> last").select("entry", "lead"), "shared-entries")
-    pairs = likely_in(entries, "entry", shared).join(shared, "entry").where("set <> lead").select("set", "lead").distinct()
-    family = components(pairs, "set", "lead").withColumnRenamed("node", "set").withColumnRenamed("component", "family")
-    named = indexed.where("doc is not null and set is not null").groupBy("set").agg(F.min("doc").alias("doc"), F.first("size").alias("size"))
-    families = stored(family.join(named, "set"), "families")
+    described = stored(_described(texts, n), "ngram-sets")
+    named = stored(described.where("doc is not null and set is not null").groupBy("set").agg(
+        F.min("doc").alias("doc"), F.first("size").alias("size"), F.first("sketch").alias("sketch")), "distinct-sets")
+    links = _candidates(likely_in(texts, "doc", named), named, n, percent)
+    family = components(links, "a", "b").withColumnRenamed("node", "set").withColumnRenamed("component", "family")
+    families = stored(family.join(named.drop("sketch"), "set"), "families")
     members = likely_in(texts, "doc", families).join(families.select("doc"), "doc", "left_semi")
     links = _verified(families, members.dropDuplicates(["doc"]), n, percent)
     groups = components(links, "a", "b")
@@ -194,7 +263,7 @@ def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90, id: str = "d
     reach = named.join(groups, named.set == groups.node, "left").join(least, "component", "left")
     reach = stored(reach.select("set", F.coalesce("least", "doc").alias("first")), "near-duplicate-groups")
     own = F.when(F.col("doc").isNotNull(), F.coalesce("first", "doc"))
-    return indexed.select("doc", "size", "set").join(reach, "set", "left").select(
+    return described.select("doc", "size", "set").join(reach, "set", "left").select(
         F.col("doc").alias(id), F.col("size").alias("n_shingles"), own.alias("component_id"))
 
 
