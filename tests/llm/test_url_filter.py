@@ -35,6 +35,15 @@ def test_paths_of_any_depth_and_of_parent_domains(spark):
     assert sorted(r.page_id for r in got if r.blocked) == [0, 1, 2, 3]
 
 
+def test_odd_urls_of_a_blocked_domain(spark):
+    """URLs made up for the test, which a strict parser refuses but a browser opens."""
+    urls = ["http://bad.com/a|b", "http://bad.com/a b", "http://bad.com/%zz", "http://bad.com/?q={1}", "http://x_y.bad.com/", "http://bad.com./", "//bad.com",
+            "HTTPS://user:pw@BAD.com:8080/x", "http:\\\\bad.com\\x", "http://listed.org/dir/p", "http://listed.org/dir", "http://listed.org/dirt"]
+    captures = spark.createDataFrame([(i, url, 2) for i, url in enumerate(urls)], "_entry int, url string, fetched_at int")
+    entries = spark.createDataFrame([("bad.com", "block", 1), ("Listed.org./dir/", "block", 1)], "name string, verdict string, at int")
+    assert {r._entry for r in url_filter.judged(captures, entries).collect() if not r.blocked} == {11}
+
+
 def test_against_a_replay(spark):
     rng = random.Random(4)
     names = ["a.com", "b.a.com", "c.b.a.com", "d.com"]
