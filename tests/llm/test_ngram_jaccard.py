@@ -61,6 +61,7 @@ def edited_copies(rng: random.Random) -> list[str]:
 def test_groups_match_all_pairs(spark, n, percent, few, monkeypatch):
     monkeypatch.setattr(ngram_jaccard, "BLOCK_NGRAMS", 1500)
     monkeypatch.setattr(ngram_jaccard, "FEW", few)
+    monkeypatch.setattr(ngram_jaccard, "BLOCK_SKETCHES", 20)
     texts = edited_copies(random.Random(n)) + [None, "", " \n", "A b", "a B"]
     got = {r.doc_id: tuple(r)[1:] for r in ngram_jaccard.near_duplicates(documents(spark, texts), n, percent).collect()}
     assert got == brute_force(dict(enumerate(texts)), n, percent)

@@ -8,11 +8,12 @@ some segments by that subset's one-deletion neighbours as well. How many segment
 are of which kind is chosen per band of set sizes, by the cost of index rows
 against that of chance agreements.
 
-There are some more segments than that, so linked sets agree in several. A set may then
-leave out the entries that very many sets share, such as those of a passage found
-everywhere, as long as they are fewer than these agreements. Sets that meet at a rarer entry
-are compared in pairs, first by size and by a sketch that can only understate how much
-they differ. Sets made up mostly of common entries are put together with those that share them.
+There are some more segments than that, so linked sets agree in several. Each set may then
+leave out that many entries, the most common ones first, such as those of a passage found
+everywhere: the rarest entry that two linked sets share stays in both. Sets that meet at
+a rare entry are compared in pairs, first by size and by a sketch that can only
+understate how much they differ. Those that meet at a common one, as large groups of near
+copies do, have their sketches compared block against block.
 
 What is left forms families, and all sets of a family are compared exactly. A large
 family is compared block against block, in tasks of bounded size that return only the
@@ -28,7 +29,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmove.llm.components import components
@@ -49,6 +50,8 @@ FEW = 32
 SKETCH_BITS = 7
 #: N-grams (and a flat charge for each set) that one side of a comparison holds.
 BLOCK_NGRAMS, SET_CHARGE = 500_000, 250
+#: Sets that one side of a comparison of sketches holds.
+BLOCK_SKETCHES = 1000
 #: Columns of the matrices that count common n-grams.
 COLUMNS = 4096
 
@@ -178,35 +181,61 @@ def connect(sets: list[np.ndarray], percent: int) -> np.ndarray:
         part[place, column[i:j] - first] = 1
         common[np.ix_(rows, rows)] += part @ part.T
     size = np.array([len(s) for s in sets], np.float32)
-    linked = 100 * common >= percent * (size[:, None] + size[None, :] - common)
-    label = np.arange(len(sets))
+    return _reached(100 * common >= percent * (size[:, None] + size[None, :] - common))
+
+
+def connect_sketches(sketches: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
+    """As ``connect``, over all links that sizes and sketches leave room for."""
+    apart = np.zeros((len(size), len(size)), np.int32)
+    for part in sketches.T.astype(np.int32):
+        apart += np.abs(part[:, None] - part[None, :])
+    sizes = (size[:, None] + size[None, :]).astype(np.int32)
+    return _reached(100 * (sizes - apart).astype(np.int64) >= percent * (sizes + apart).astype(np.int64))
+
+
+def _reached(linked: np.ndarray) -> np.ndarray:
+    label = np.arange(len(linked))
     while True:
-        least = np.where(linked, label[None, :], len(sets)).min(axis=1)
+        least = np.where(linked, label[None, :], len(linked)).min(axis=1)
         least = np.minimum(label, least)[np.minimum(label, least)]
         if (least == label).all():
             return label
         label = least
 
 
-def _verified(families: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Exact links (a, b) between sets of a family, enough to connect all that can reach each other."""
-    weight = families.groupBy("family").agg(F.ceil(F.sum(F.col("size") + SET_CHARGE) / BLOCK_NGRAMS).cast("int").alias("blocks"))
+def _dealt(families: DataFrame, weight: Column, most: int) -> DataFrame:
+    """``families`` cut into blocks of ``most`` in weight, about, with a row for every two blocks (i, j) that a set takes part in."""
+    blocks = families.groupBy("family").agg(F.ceil(F.sum(weight) / most).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    dealt = (families.join(weight, "family").withColumn("block", block)
-             .withColumn("other", F.explode(others)).where("blocks = 1 or other <> block")
-             .select("doc", "set", "family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+    return (families.join(blocks, "family").withColumn("block", block).withColumn("other", F.explode(others)).where("blocks = 1 or other <> block")
+            .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("block", "other", "blocks"))
+
+
+def _edges(ids: np.ndarray, first: np.ndarray) -> pa.Table:
+    return pa.table({"a": ids, "b": ids[first]}).filter(pa.array(first != np.arange(len(ids))))
 
+
+def _verified(families: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Exact links (a, b) between sets of a family, enough to connect all that can reach each other."""
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        ids = table["set"].to_numpy()
         sets = [s for _, part in text_chunks(table.to_batches(), "text") for s in sets_of(part, n)]
-        first = connect(sets, percent)
-        return pa.table({"a": ids, "b": ids[first]}).filter(pa.array(first != np.arange(len(ids))))
+        return _edges(table["set"].to_numpy(), connect(sets, percent))
 
+    dealt = _dealt(families, F.col("size") + SET_CHARGE, BLOCK_NGRAMS).select("doc", "set", "family", "i", "j")
     return dealt.join(texts, "doc").groupBy("family", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
+def _sketched(families: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that sketches leave room for between sets of a family, enough to connect all that can reach each other."""
+    def compare(table: pa.Table) -> pa.Table:
+        sketches = np.stack([np.frombuffer(x, np.uint8) for x in table["sketch"].to_pylist()])
+        return _edges(table["set"].to_numpy(), connect_sketches(sketches, table["size"].to_numpy(), percent))
+
+    return _dealt(families, F.lit(1), BLOCK_SKETCHES).groupBy("family", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+
+
 def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sizes and sketches leave room for a link."""
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,16 +256,18 @@ def _candidates(texts: DataFrame, sets: DataFrame, n: int, percent: int) -> Data
     entries = _entries(texts, n, percent)
     shared = stored(entries.groupBy("entry").agg(F.count(F.lit(1)).alias("n"), F.min("set").alias("least"), F.max("set").alias("most"))
                     .where("least <> most").select("entry", "n"), "shared-entries")
-    held = stored(likely_in(entries, "entry", shared).join(shared, "entry"), "held-entries")
+    # linked sets share more entries than either can do without, so the rarest of these stays in both
+    common_first = Window.partitionBy("set").orderBy(F.desc("n"), "entry")
+    held = likely_in(entries, "entry", shared).join(shared, "entry").withColumn("nth", F.row_number().over(common_first))
+    held = stored(held.where("nth > slack").select("set", "entry", "n"), "held-entries")
     few = held.where(F.col("n") <= FEW).groupBy("entry").agg(F.array_sort(F.collect_set("set")).alias("sets"))
     both = F.expr("flatten(transform(sets, (a, i) -> transform(slice(sets, i + 2, size(sets)), b -> struct(a, b))))")
     pairs = _possible(few.select(F.inline(both).alias("a", "b")).distinct(), sets, percent)
-    # a set with no more common entries than it can do without meets its partners at others
-    many = held.where(F.col("n") > FEW)
-    bound = many.groupBy("set").agg(F.count(F.lit(1)).alias("common"), F.min("slack").alias("slack")).where("common > slack")
-    kept = stored(many.join(bound.select("set"), "set", "left_semi").select("entry", "set"), "common-entries")
+    kept = held.where(F.col("n") > FEW)
     first = kept.groupBy("entry").agg(F.min("set").alias("b"))
-    return pairs.unionByName(kept.join(first, "entry").where("set <> b").select(F.col("set").alias("a"), "b").distinct())
+    together = components(kept.join(first, "entry").where("set <> b").select(F.col("set").alias("a"), "b").distinct(), "a", "b")
+    families = together.select(F.col("node").alias("set"), F.col("component").alias("family")).join(sets.select("set", "size", "sketch"), "set")
+    return pairs.unionByName(_sketched(families, percent))
 
 
 def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90, id: str = "doc_id", text: str = "text") -> DataFrame:
