@@ -6,7 +6,7 @@ import math
 import random
 import re
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 
@@ -21,42 +21,44 @@ def tokens(text):
     return re.findall(r"[^\x20\x09-\x0D]+", lower) + [None]
 
 
+def trigrams(found):
+    return list(zip(["<start>", "<start>", *found], ["<start>", *found], found))
+
+
 class PlainModel:
     def __init__(self, texts):
-        self.words, self.pairs = Counter(), Counter()
+        self.words, triples = Counter(), Counter()
         for text in texts:
             found = tokens(text)
             self.words.update(found)
-            self.pairs.update(zip(["<start>", *found], found))
-        self.total, self.follows, self.kinds = Counter(), Counter(), defaultdict(Counter)
-        for (a, b), n in self.pairs.items():
-            self.total[a] += n
-            self.kinds[a][min(n, 3)] += 1
-            self.follows[b] += 1
-        self.cut = self.discounts(self.pairs)
-        self.low_cut = self.discounts(self.follows)
-        self.spread = sum(self.low_cut[min(n, 3)] for n in self.follows.values())
+            triples.update(trigrams(found))
+        pairs = Counter(t[1:] for t in triples)
+        self.counts = [Counter(p[1:] for p in pairs), pairs, triples]
+        self.cuts = [self.discounts(c) for c in self.counts]
+        self.total, self.spread = Counter(), Counter()
+        for counts, cut in zip(self.counts, self.cuts):
+            for gram, n in counts.items():
+                self.total[len(gram), gram[:-1]] += n
+                self.spread[len(gram), gram[:-1]] += cut[min(n, 3)]
 
     @staticmethod
     def discounts(counts):
         times = Counter(counts.values())
         return language_model.discounts([times[k] for k in (1, 2, 3, 4)])
 
-    def low(self, word):
-        n = self.follows[word]
-        return (n - self.low_cut[min(n, 3)] + self.spread / (len(self.words) + 1)) / len(self.pairs)
-
-    def chance(self, before, word):
-        if before not in self.total:
-            return self.low(word)
-        n = self.pairs[before, word]
-        spread = sum(self.cut[k] * times for k, times in self.kinds[before].items())
-        return (n - self.cut[min(n, 3)] + spread * self.low(word)) / self.total[before]
+    def chance(self, *gram):
+        """Probability of the last word after those before it."""
+        lower = self.chance(*gram[1:]) if len(gram) > 1 else 1 / (len(self.words) + 1)
+        context = len(gram), gram[:-1]
+        if context not in self.total:
+            return lower
+        n = self.counts[len(gram) - 1][gram]
+        return (n - self.cuts[len(gram) - 1][min(n, 3)] + self.spread[context] * lower) / self.total[context]
 
     def measure(self, text):
         found, n, v = tokens(text), sum(self.words.values()), len(self.words)
         base = sum(math.log10((self.words[w] + 0.5) / (n + 0.5 * (v + 1))) for w in found)
-        score = sum(math.log10(self.chance(a, b)) for a, b in zip(["<start>", *found], found))
+        score = sum(math.log10(self.chance(*t)) for t in trigrams(found))
         return len(found), sum(self.words[w] > 0 for w in found), pytest.approx(base, rel=1e-9), pytest.approx(score, rel=1e-9)
 
 
@@ -65,6 +67,7 @@ def small_shards(monkeypatch):
     monkeypatch.setattr(language_model, "FLUSH_TOKENS", 200)
     monkeypatch.setattr(language_model, "SHARD_TOKENS", 500)
     monkeypatch.setattr(language_model, "SHARD_WORDS", 16)
+    monkeypatch.setattr(language_model, "FREQUENT", 60)
 
 
 def test_scores_match_a_plain_model(spark, small_shards):
@@ -75,8 +78,8 @@ def test_scores_match_a_plain_model(spark, small_shards):
     plain = PlainModel(texts)
     got = {r.doc_id: tuple(r)[1:] for r in language_model.score(documents(spark, asked), model).collect()}
     assert got == {i: plain.measure(t) for i, t in enumerate(asked)}
-    for before in ["<start>", "w1", "w30", "never"]:
-        assert sum(plain.chance(before, w) for w in [*plain.words, "unknown"]) == pytest.approx(1)
+    for before in [("<start>", "<start>"), ("<start>", "w1"), ("w2", "w1"), ("w1", "w30"), ("w1", "never")]:
+        assert sum(plain.chance(*before, w) for w in [*plain.words, "unknown"]) == pytest.approx(1)
 
 
 def test_documents(spark):

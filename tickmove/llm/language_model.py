@@ -1,12 +1,16 @@
-"""Log probabilities of texts under an interpolated modified Kneser-Ney bigram model of the corpus.
+"""Log probabilities of texts under an interpolated modified Kneser-Ney trigram model of the corpus.
 
-Training counts words, then pairs of words, with two passes over the text. Tasks
-write the counts as sorted arrays, in shards of bounded size, to the shared folder.
-Scoring workers map these files into memory and search them, so the model may be
+Training counts words, then runs of three words, with two passes over the text. Tasks
+write the counts as sorted arrays of hashes, in shards of bounded size, to the shared
+folder. Scoring workers map these files into memory and search them, so the model may be
 larger than the memory of any one machine, and no part of it passes through the driver.
 
 Words are lower-cased (A-Z) runs of anything but ASCII white space. Every text ends
-with one end token, and its first token follows a start mark.
+with one end token, and its first token follows two start marks.
+
+A shard holds all trigrams around the same middle words, so it can tell by itself after how
+many different words each pair comes. The trigrams around a frequent middle word are spread
+over many shards by their last word; what is known of its contexts is summed afterwards.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tickmove.llm import arrays
 from tickmove.llm.tables import held_out, read_documents, stored, text_chunks
-from tickmove.llm.words import hash_words
+from tickmove.llm.words import hash_words, mix
 from tickmove.sources.workspace import fresh_dir
 
 #: Hash that stands for the end of a text.
@@ -30,11 +34,15 @@ END = np.int64(0x7E4D0F7E4D0F)
 START = 1
 #: Tokens that a task counts before it hands its counts on.
 FLUSH_TOKENS = 1 << 21
-#: Training tokens for each shard of pairs, and words for each shard of word data.
-SHARD_TOKENS, SHARD_WORDS = 1 << 20, 1 << 20
+#: Training tokens for each shard of trigrams, and words for each shard of word data.
+SHARD_TOKENS, SHARD_WORDS = 1 << 21, 1 << 20
+#: A word that occurs more often has its trigrams spread over many shards.
+FREQUENT = 1 << 18
 
-#: What a task says about its shard of pairs: files, and how many pairs occur once to four times.
-ABOUT = pa.struct([("shard", pa.int64()), ("files", pa.list_(pa.string())), ("times", pa.list_(pa.int64()))])
+#: What a task says about its shard: files of n-grams and contexts, and how many trigrams and pairs have a count of one to four.
+ABOUT = pa.struct([("shard", pa.int64()), ("grams", pa.list_(pa.string())), ("contexts", pa.list_(pa.string())),
+                   ("times", pa.list_(pa.list_(pa.int64())))])
+ABOUT_SQL = "struct<shard: bigint, grams: array<string>, contexts: array<string>, times: array<array<bigint>>>"
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -90,24 +98,24 @@ def discounts(times: np.ndarray) -> np.ndarray:
     return np.array([0, 0.5, 0.75, 0.75])  # too few counts to estimate them
 
 
-def _count(docs: DataFrame, name: str, keys_of) -> DataFrame:
-    """(name, n): how often each key occurs, summed within tasks before any shuffle."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _flushed(docs: DataFrame, columns: list[str], keys_of, count) -> DataFrame:
+    """Counts of what ``keys_of`` finds in the texts, made by ``count`` for some million tokens at a time, before any shuffle."""
+    def flush(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for _, texts in text_chunks(batches, "text"):
             held.append(keys_of(texts))
-            size += len(held[-1])
+            size += held[-1].shape[-1]
             if size > FLUSH_TOKENS:
-                yield pa.record_batch(list(map(pa.array, summed(np.concatenate(held)))), [name, "n"])
+                yield pa.record_batch(list(map(pa.array, count(np.concatenate(held, axis=-1)))), columns)
                 held, size = [], 0
         if held:
-            yield pa.record_batch(list(map(pa.array, summed(np.concatenate(held)))), [name, "n"])
+            yield pa.record_batch(list(map(pa.array, count(np.concatenate(held, axis=-1)))), columns)
 
-    return docs.select("text").mapInArrow(count, f"{name} bigint, n bigint")
+    return docs.select("text").mapInArrow(flush, ", ".join(f"{c} bigint" for c in columns))
 
 
 def _dictionary(docs: DataFrame, folder: str) -> Dictionary:
-    words = stored(_count(docs, "word", lambda texts: tokens_of(texts)[0]).groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    words = stored(_flushed(docs, ["word", "n"], lambda texts: tokens_of(texts)[0], summed).groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     distinct, tokens = words.agg(F.count(F.lit(1)), F.sum("n")).first()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,28 +135,85 @@ def _with_rank(dictionary: Dictionary, hashes: np.ndarray) -> tuple[np.ndarray,
     return rank[place], count[place]
 
 
-def _pairs(rank: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Rank of the token before (the start mark at the start of a text) and of each token, in one number."""
-    before = np.roll(rank, 1)
-    before[at[:-1]] = START
-    return before << 32 | rank
+def hashed(*ranks: np.ndarray) -> np.ndarray:
+    """One hash for each sequence of ranks."""
+    out = np.full(len(ranks[0]), len(ranks), np.uint64)
+    for rank in ranks:
+        out = mix(out + rank.astype(np.uint64))
+    return out.view(np.int64)
+
+
+def _save_table(folder: str, keys: np.ndarray, values: np.ndarray) -> list[str]:
+    """Files of the sorted keys, of the number of each one's row of values, and of the distinct rows, which are few."""
+    _, first, code = np.unique(hashed(*values.T), return_index=True, return_inverse=True)
+    order = np.argsort(keys)
+    return [arrays.save(folder, x) for x in (keys[order], code[order].astype(np.min_scalar_type(len(first))), values[first].astype(np.int64))]
+
+
+def _find(tables: dict[int, tuple[str, ...]], shard: np.ndarray, asked: np.ndarray, width: int) -> np.ndarray:
+    """The row of values of each key in the table of its shard; zeros if it isn't there."""
+    out = np.zeros((len(asked), width), np.int64)
+    order = np.argsort(shard, kind="stable")
+    numbers, first = np.unique(shard[order], return_index=True)
+    for number, mine in zip(numbers.tolist(), np.split(order, first[1:])):
+        if number in tables:
+            keys, codes, rows = tables[number]
+            keys, rows = arrays.load(keys, "i8"), arrays.load(rows, "i8").reshape(-1, width)
+            at = np.minimum(np.searchsorted(keys, asked[mine]), len(keys) - 1)
+            known = keys[at] == asked[mine]
+            out[mine[known]] = rows[arrays.load(codes, np.min_scalar_type(len(rows)).str)[at[known]]]
+    return out
+
+
+@dataclass(frozen=True)
+class Shards:
+    """Where n-grams lie: shards from 0 for those after usual words, as many again for those after frequent ones."""
+
+    half: int
+    frequent: int
+
+    def trigrams(self, rank: np.ndarray, count: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token the two before it, start marks at the start of a text, and its shard."""
+        middle, times = np.roll(rank, 1), np.roll(count, 1)
+        middle[at[:-1]], times[at[:-1]] = START, self.frequent + 1
+        first = np.roll(middle, 1)
+        first[at[:-1]] = START
+        return first, middle, np.where(times > self.frequent, self.half + hashed(middle, rank) % self.half, hashed(middle) % self.half)
+
+    def of_context(self, shard: np.ndarray, context: np.ndarray) -> np.ndarray:
+        """Where the totals of a context lie: with its n-grams, unless these are spread."""
+        return np.where(shard < self.half, shard, self.half + context % self.half)
+
+
+def _kinds(counts: np.ndarray) -> np.ndarray:
+    """How many counts are one, two, three and four."""
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+
+
+def _context_totals(contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct contexts, each with the sum of its counts and how many of them are one, two, and three or more."""
+    order = np.argsort(contexts, kind="stable")
+    distinct, first = np.unique(contexts[order], return_index=True)
+    counts = counts[order]
+    return distinct, np.stack([np.add.reduceat(x, first, dtype=np.int64) for x in (counts, counts == 1, counts == 2, counts >= 3)], axis=1)
 
 
 @dataclass
-class BigramModel:
+class TrigramModel:
     """Where the arrays of a trained model lie, and its totals."""
 
     dictionary: Dictionary
-    shards: int
-    pairs: dict[int, tuple[str, ...]]  # by shard: pairs, their counts, contexts, what each context has
+    shards: Shards
+    grams: dict[int, tuple[str, ...]]  # by shard: how often each trigram occurs, and after how many different words each pair comes
+    contexts: dict[int, tuple[str, ...]]  # by shard: what each pair and each word has after it
     span: int  # ranks for each file of ``followed``
     followed: dict[int, str]  # after how many different tokens each word comes
-    times: np.ndarray  # how many pairs occur once, twice, three and four times
+    times: np.ndarray  # how many pairs, then trigrams, have a count of one, two, three and four
     kinds: np.ndarray  # how many words follow one, two, three and four different tokens, and how many follow three or more
     distinct: int
 
     def __post_init__(self):
-        self.cut = discounts(self.times)
+        self.cuts = [discounts(times) for times in self.times]
         self.low_cut = discounts(self.kinds[:4])
 
     def low(self, rank: np.ndarray) -> np.ndarray:
@@ -163,70 +228,85 @@ class BigramModel:
         spread = self.low_cut[1:] @ [self.kinds[0], self.kinds[1], self.kinds[4]] / self.distinct
         return (seen - self.low_cut[np.minimum(seen, 3)]) / self.distinct + spread * even
 
-    def log10(self, rank: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Log probability of every token given the one before it."""
-        pairs, place = np.unique(_pairs(rank, at), return_inverse=True)
-        before, word = pairs >> 32, pairs & 0xFFFFFFFF
-        chance = self.low(word)
-        shard = before % self.shards
-        order = np.argsort(shard, kind="stable")
-        edges = np.searchsorted(shard[order], np.arange(self.shards + 1))
-        for s, (keys, counts, contexts, totals) in self.pairs.items():
-            mine = order[edges[s]:edges[s + 1]]
-            keys, counts, contexts = arrays.load(keys, "i8"), arrays.load(counts, "u4"), arrays.load(contexts, "i8")
-            c = np.minimum(np.searchsorted(contexts, before[mine]), len(contexts) - 1)
-            known = contexts[c] == before[mine]
-            mine, c = mine[known], c[known]
-            total, *kinds = arrays.load(totals, "i8").reshape(-1, 4)[c].T
-            k = np.minimum(np.searchsorted(keys, pairs[mine]), len(keys) - 1)
-            n = np.where(keys[k] == pairs[mine], counts[k], 0).astype(np.int64)
-            spread = self.cut[1:] @ kinds / total
-            chance[mine] = (n - self.cut[np.minimum(n, 3)]) / total + spread * chance[mine]
-        return np.log10(chance)[place]
-
-
-def train(docs: DataFrame, text: str = "text") -> BigramModel:
+    def log10(self, rank: np.ndarray, count: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Log probability of every token given the two before it."""
+        first, middle, shard = self.shards.trigrams(rank, count, at)
+        chance = self.low(rank)
+        for cut, before in zip(self.cuts, [(middle,), (first, middle)]):
+            context = hashed(*before)
+            n = _find(self.grams, shard, hashed(*before, rank), 1)[:, 0]
+            total, *kinds = _find(self.contexts, self.shards.of_context(shard, context), context, 4).T
+            chance = np.where(total > 0, (n - cut[np.minimum(n, 3)] + cut[1:] @ kinds * chance) / np.maximum(total, 1), chance)
+        return np.log10(chance)
+
+
+def train(docs: DataFrame, text: str = "text") -> TrigramModel:
     """Count the model from all texts of ``docs``; null counts as empty."""
     docs = docs.select(F.col(text).alias("text"))
-    folder = fresh_dir(docs.sparkSession, "bigram-model")
+    folder = fresh_dir(docs.sparkSession, "trigram-model")
     dictionary = _dictionary(docs, folder)
-    shards = dictionary.tokens // SHARD_TOKENS + 1
+    half = dictionary.tokens // SHARD_TOKENS + 1
+    shards = Shards(half, FREQUENT)
 
-    def pairs_of(texts: pa.Array) -> np.ndarray:
+    def trigrams_of(texts: pa.Array) -> np.ndarray:
         hashes, at = tokens_of(texts)
-        return _pairs(_with_rank(dictionary, hashes)[0], at)
+        rank, count = _with_rank(dictionary, hashes)
+        first, middle, shard = shards.trigrams(rank, count, at)
+        return np.stack([shard, middle << 32 | first, rank])
+
+    def count(found: np.ndarray) -> list[np.ndarray]:
+        _, first, n = np.unique(hashed(found[1], found[2]), return_index=True, return_counts=True)
+        order = np.argsort(found[1, first], kind="stable")  # neighbours that are alike take less room in the shuffle
+        return [*found[:, first[order]], n[order]]
 
     def merge(table: pa.Table) -> pa.Table:
-        keys, counts = summed(table["pair"].to_numpy(), table["n"].to_numpy())
-        contexts, first = np.unique(keys >> 32, return_index=True)
-        kind = np.minimum(counts, 3)
-        totals = np.stack([np.add.reduceat(x, first) for x in (counts, kind == 1, kind == 2, kind == 3)], axis=1, dtype=np.int64)
-        files = [arrays.save(folder, x) for x in (keys, counts.astype(np.uint32), contexts, totals)]
-        words, follows = np.unique(keys & 0xFFFFFFFF, return_counts=True)
-        about = {"shard": int(contexts[0] % shards), "files": files, "times": [int((counts == k).sum()) for k in (1, 2, 3, 4)]}
-        return pa.table({"word": words, "follows": follows, "about": pa.array([about] + [None] * (len(words) - 1), ABOUT)})
-
-    dealt = _count(docs, "pair", pairs_of).withColumn("shard", F.shiftright("pair", 32) % shards)
-    merged = stored(dealt.groupBy("shard").applyInArrow(
-        merge, "word bigint, follows bigint, about struct<shard: bigint, files: array<string>, times: array<bigint>>"), "pair-counts")
+        shard, before, word, n = (table[c].to_numpy() for c in ("shard", "before", "word", "n"))
+        middle, first = before >> 32, before & 0xFFFFFFFF
+        pairs, one, follows = np.unique(hashed(middle, word), return_index=True, return_counts=True)
+        levels = [_context_totals(hashed(middle[one]), follows), _context_totals(hashed(first, middle), n)]
+        contexts, totals = (np.concatenate(x) for x in zip(*levels))
+        about = {"shard": int(shard[0]), "times": [_kinds(follows).tolist(), _kinds(n).tolist()],
+                 "grams": _save_table(folder, np.concatenate([pairs, hashed(first, middle, word)]), np.concatenate([follows, n])[:, None])}
+        if shard[0] < half:
+            about["contexts"] = _save_table(folder, contexts, totals)
+            contexts, totals = contexts[:0], totals[:0]
+        words, after = np.unique(word[one], return_counts=True)
+        rest, more = pa.nulls(len(contexts), pa.int64()), pa.nulls(len(words), pa.int64())
+        columns = {"word": [pa.array(words), rest], "context": [more, pa.array(contexts)], "n": [pa.array(after), pa.array(totals[:, 0])]}
+        columns |= {name: [more, pa.array(totals[:, k])] for k, name in enumerate(("ones", "twos", "others"), 1)}
+        return pa.table({name: pa.chunked_array(parts) for name, parts in columns.items()}
+                        | {"about": pa.array([about] + [None] * (len(words) + len(contexts) - 1), ABOUT)})
+
+    # both groupings keep the first partitioning, so trigrams are shuffled once and summed before Python gathers a shard
+    dealt = _flushed(docs, ["shard", "before", "word", "n"], trigrams_of, count).repartition("shard")
+    merged = stored(dealt.groupBy("shard", "before", "word").agg(F.sum("n").alias("n")).groupBy("shard").applyInArrow(
+        merge, f"word bigint, context bigint, n bigint, ones bigint, twos bigint, others bigint, about {ABOUT_SQL}"), "trigram-counts")
     about = [r.about for r in merged.where("about is not null").select("about").collect()]
 
+    def write_contexts(table: pa.Table) -> pa.Table:
+        keys, totals = table["context"].to_numpy(), np.stack([table[c].to_numpy() for c in ("n", "ones", "twos", "others")], axis=1)
+        return pa.table({"shard": [int(keys[0] % half) + half], "files": [_save_table(folder, keys, totals)]})
+
+    spread = merged.where("context is not null").groupBy("context").agg(*(F.sum(c).alias(c) for c in ("n", "ones", "twos", "others")))
+    spread = spread.groupBy(F.pmod("context", F.lit(half)).alias("part")).applyInArrow(write_contexts, "shard bigint, files array<string>").collect()
+
     def write(table: pa.Table) -> pa.Table:
-        words, follows = summed(table["word"].to_numpy(), table["follows"].to_numpy())
+        words, follows = table["word"].to_numpy(), table["follows"].to_numpy()
         dense = np.zeros(SHARD_WORDS, np.int64)
         dense[words % SHARD_WORDS] = follows
-        kinds = [int((follows == k).sum()) for k in (1, 2, 3, 4)] + [int((follows >= 3).sum())]
+        kinds = [*_kinds(follows).tolist(), int((follows >= 3).sum())]
         return pa.table({"shard": [int(words[0] // SHARD_WORDS)], "file": [arrays.save(folder, dense)], "kinds": [kinds], "pairs": [int(follows.sum())]})
 
-    follows = merged.groupBy("word").agg(F.sum("follows").alias("follows"))
+    follows = merged.where("word is not null").groupBy("word").agg(F.sum("n").alias("follows"))
     dense = follows.groupBy(F.floor(F.col("word") / SHARD_WORDS).alias("part")).applyInArrow(
         write, "shard bigint, file string, kinds array<bigint>, pairs bigint").collect()
-    return BigramModel(dictionary, shards, {a.shard: tuple(a.files) for a in about}, SHARD_WORDS, {d.shard: d.file for d in dense},
-                       np.sum([a.times for a in about] or [[0] * 4], axis=0), np.sum([d.kinds for d in dense] or [[0] * 5], axis=0),
-                       sum(d.pairs for d in dense))
+    contexts = {a.shard: tuple(a.contexts) for a in about if a.contexts} | {s.shard: tuple(s.files) for s in spread}
+    return TrigramModel(dictionary, shards, {a.shard: tuple(a.grams) for a in about}, contexts, SHARD_WORDS, {d.shard: d.file for d in dense},
+                        np.sum([a.times for a in about] or [[[0] * 4] * 2], axis=0), np.sum([d.kinds for d in dense] or [[0] * 5], axis=0),
+                        sum(d.pairs for d in dense))
 
 
-def score(docs: DataFrame, model: BigramModel, id: str = "doc_id", text: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: TrigramModel, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: ``id``, n_tokens, n_known, base_score, score.
 
     ``score`` is the log10 probability of the whole text, ``base_score`` the same under
@@ -241,7 +321,7 @@ def score(docs: DataFrame, model: BigramModel, id: str = "doc_id", text: str = "
             hashes, at = tokens_of(texts)
             rank, count = _with_rank(words, hashes)
             base = np.log10((count + 0.5) / (words.tokens + 0.5 * (words.words + 1)))
-            sums = [np.add.reduceat(x, at[:-1]) for x in ((count > 0).astype(np.int64), base, model.log10(rank, at))]
+            sums = [np.add.reduceat(x, at[:-1]) for x in ((count > 0).astype(np.int64), base, model.log10(rank, count, at))]
             yield pa.record_batch([rows.column(0), pa.array(np.diff(at)), *map(pa.array, sums)], ["doc", "n_tokens", "n_known", "base_score", "score"])
 
     rows = docs.select(F.col(id).alias("doc"), F.col(text).alias("text"))
