@@ -26,10 +26,20 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def _sketch(docs: DataFrame, id: str, text: str) -> DataFrame:
-    """Per document: id, normalised text, its length and a hash of length and beginning."""
-    sized = docs.select(F.col(id).alias("doc"), normalised(F.col(text)).alias("body"))
-    return sized.withColumn("chars", F.length("body")).withColumn("start", F.xxhash64("chars", F.substring("body", 1, PREFIX_CHARS)))
+def _start(body: str) -> Column:
+    """Hash of a text's length and beginning."""
+    return F.xxhash64(F.length(body), F.substring(body, 1, PREFIX_CHARS))
+
+
+def _digest(body: str) -> Column:
+    return F.sha2(F.col(body).cast("binary"), 256)
+
+
+def _with_maybe(rows: DataFrame) -> DataFrame:
+    """``rows``, which have a ``body``, with whether another row may have the same: some share its length and beginning."""
+    sketch = rows.withColumn("start", _start("body"))
+    shared = sketch.groupBy("start").count().where("count > 1")
+    return with_membership(sketch, "start", stored(bitmap_of(shared, "start"), "shared-starts"), "maybe")
 
 
 def copies(docs: DataFrame, id: str = "doc_id", text: str = "text", digest_all: bool = False) -> DataFrame:
@@ -42,12 +52,9 @@ def copies(docs: DataFrame, id: str = "doc_id", text: str = "text", digest_all:
     leaves one of them); a null id sorts last, and stays only in a group without
     other ids. Other columns are ignored, so their names can't clash.
     """
-    sketch = _sketch(docs, id, text)
-    shared = sketch.groupBy("chars", "start").count().where("count > 1")
     hashed = stored(
-        with_membership(sketch, "start", bitmap_of(shared, "start"), "maybe").select(
-            "doc", "chars", "maybe",
-            F.when(F.lit(digest_all) | F.col("maybe"), F.sha2(F.col("body").cast("binary"), 256)).alias("sha")),
+        _with_maybe(docs.select(F.col(id).alias("doc"), normalised(F.col(text)).alias("body"))).select(
+            "doc", F.length("body").alias("chars"), "maybe", F.when(F.lit(digest_all) | F.col("maybe"), _digest("body")).alias("sha")),
         "text-digests")
     # as a table of its own it joins without a shuffle while it is small, and Spark can split a large group's rows
     groups = stored(hashed.where("maybe").groupBy("chars", "sha")
@@ -63,15 +70,15 @@ def without_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     """The rows of ``docs`` that stay, one of each group of equal texts, with their columns unchanged.
 
     Ids may repeat across different texts. Of rows that repeat both id and text, one stays.
+    Rows whose length or beginning is unique pass without a full hash or a shuffle.
     """
-    def keyed(sha: Column) -> list[Column]:
-        return [F.coalesce(F.col(id).cast("string"), F.lit("null")).alias("_doc"), sha.alias("_sha")]
-
-    kept = copies(docs, id, text, digest_all=True).where("kept").select(*keyed(F.col("text_sha256"))).distinct()
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("_row"),
-                       *keyed(F.sha2(normalised(F.col(text)).cast("binary"), 256)))
-    unique = rows.join(kept, ["_doc", "_sha"], "left_semi").dropDuplicates(["_doc", "_sha"])
-    return unique.select("_row.*")
+    rows = _with_maybe(docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
+                                   F.col(id).alias("doc"), normalised(F.col(text)).alias("body")))
+    hashed = rows.where("maybe").withColumn("sha", _digest("body"))
+    first = stored(hashed.groupBy("sha").agg(F.min("doc").alias("keep")), "kept-texts")
+    # joined on both, so the rows of a large group don't meet in one task
+    kept = hashed.join(first, (hashed["sha"] == first["sha"]) & hashed["doc"].eqNullSafe(first["keep"]), "left_semi").dropDuplicates(["sha"])
+    return rows.where("not maybe").select("row.*").union(kept.select("row.*"))
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

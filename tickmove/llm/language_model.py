@@ -153,7 +153,8 @@ def _save_table(folder: str, keys: np.ndarray, values: np.ndarray) -> list[str]:
 def _find(tables: dict[int, tuple[str, ...]], shard: np.ndarray, asked: np.ndarray, width: int) -> np.ndarray:
     """The row of values of each key in the table of its shard; zeros if it isn't there."""
     out = np.zeros((len(asked), width), np.int64)
-    order = np.argsort(shard, kind="stable")
+    order = np.argsort(asked)  # ordered keys are found several times faster
+    order = order[np.argsort(shard[order].astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")]
     numbers, first = np.unique(shard[order], return_index=True)
     for number, mine in zip(numbers.tolist(), np.split(order, first[1:])):
         if number in tables:
