@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 from tests.conftest import tables_dir
 from tests.llm.rows import documents
@@ -50,6 +52,33 @@ def test_every_document_labelled_as_good_is_trusted(spark, tmp_path):
     assert got == want
 
 
+def test_exact_rank(spark):
+    values = [round(((i * 7919) % 1009) ** 3 / 1e6, 2) - 40 for i in range(3000)] + [1e6]
+    rows = spark.createDataFrame([(v,) for v in values], "value double").repartition(7).cache()
+    assert [quality.exact_rank(rows, k, gather=50) for k in (0, 3, 1700, 3000)] == [sorted(values)[k] for k in (0, 3, 1700, 3000)]
+
+
+def test_verdicts_match_plain_ratios(spark):
+    # made up for the test
+    texts = [" ".join(f"{'good' if i % 3 else 'bad'}{(i * k) % 11}" for k in range(1, 13 + i % 5)) for i in range(60)]
+    trusted = [t for i, t in enumerate(texts) if i % 3]
+
+    def grams(text):
+        words = text.split()
+        return [*words, *zip(words, words[1:])]
+
+    def shares(some):
+        times = Counter(g for t in some for g in grams(t))
+        return lambda g: (times[g] + quality.SMOOTHING) / (times.total() + quality.SMOOTHING * quality.BINS)
+
+    good, every = shares(trusted), shares(texts)
+    likeness = [sum(math.log(good(g) / every(g)) for g in grams(t)) / len(grams(t)) for t in texts]
+    got = quality.judge(documents(spark, texts), documents(spark, trusted)).orderBy("doc_id").collect()
+    assert [r.likeness for r in got] == pytest.approx(likeness, abs=0.02)  # a few n-grams may share a bin
+    least = min(r.likeness for i, r in enumerate(got) if i % 3)
+    assert [r.kept for r in got] == [not r.base_failed and r.likeness >= least for r in got]
+
+
 def test_nulls_clashing_names_and_no_rows(spark):
     docs = documents(spark, [None, "one two three four five six seven eight nine ten"]).withColumnRenamed("lang", "bin").withColumnRenamed("source", "kept")
     got = quality.judge(docs, docs.limit(0)).orderBy("doc_id").collect()

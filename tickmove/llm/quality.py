@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmove.llm.filters import exactly_in
-from tickmove.llm.tables import read_documents, text_chunks
+from tickmove.llm.tables import read_documents, stored, text_chunks
 from tickmove.llm.words import SPACE, hash_spans, hash_words, mix, ngrams, runs, sums, utf8, word_bounds
 from tickmove.sources.tables import table_path
 
@@ -24,6 +24,8 @@ from tickmove.sources.tables import table_path
 BINS, ORDER = 1 << 16, 2
 #: Count added to each bin, as a share of an even spread, so that rare n-grams say little.
 SMOOTHING = 0.5
+#: Precision of a bin's log ratio.
+STEP = 2.0 ** -20
 #: Share of the trusted documents that the threshold may reject.
 TRUSTED_LOSS = 0.001
 #: Texts with fewer words, or a larger percentage of words in repeated 5-word windows, fail.
@@ -94,7 +96,8 @@ def log_ratios(trusted: np.ndarray, corpus: np.ndarray) -> np.ndarray:
     """Logarithm of each bin's probability among trusted texts over that in the corpus."""
     def share(counts: np.ndarray) -> np.ndarray:
         return (counts + SMOOTHING) / (counts.sum() + SMOOTHING * BINS)
-    return np.log(share(trusted) / share(corpus))
+    # in whole steps, so that sums don't depend on which texts are measured together
+    return np.round(np.log(share(trusted) / share(corpus)) / STEP) * STEP
 
 
 def measured(docs: DataFrame, ratios: np.ndarray, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -116,6 +119,26 @@ def measured(docs: DataFrame, ratios: np.ndarray, id: str = "doc_id", text: str
     return rows.mapInArrow(measure, f"doc {rows.schema['doc'].dataType.simpleString()}, {kinds}, likeness double").withColumnRenamed("doc", id)
 
 
+def exact_rank(values: DataFrame, rank: int, gather: int = 10_000) -> float:
+    """The number with ``rank`` smaller or equal ones before it in order, of a column ``value`` without nulls.
+
+    Each pass counts values in 1,000 equal intervals and keeps the interval that holds
+    the rank, until ``gather`` rows or one distinct value are left.
+    """
+    while True:
+        low, high, n = values.agg(F.min("value"), F.max("value"), F.count(F.lit(1))).first()
+        if low == high:
+            return low
+        if n <= gather:
+            return sorted(r.value for r in values.collect())[rank]
+        part = F.floor((F.col("value") - low) / (high - low) * 999)
+        for found, count in sorted(map(tuple, values.groupBy(part).count().collect())):
+            if rank < count:
+                break
+            rank -= count
+        values = values.where(part == found)
+
+
 def judge(docs: DataFrame, trusted: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The counts and likeness of every document, base_failed, and kept.
 
@@ -123,8 +146,9 @@ def judge(docs: DataFrame, trusted: DataFrame, id: str = "doc_id", text: str = "
     TRUSTED_LOSS of them reach; without trusted documents, only the base rules reject.
     """
     ratios = log_ratios(bin_counts(trusted, text), bin_counts(docs, text))
-    known = measured(trusted, ratios, id, text).where(f"n_words >= {MIN_WORDS}")
-    least = known.agg(F.percentile_approx("likeness", TRUSTED_LOSS, 10_000)).first()[0]
+    known = stored(measured(trusted, ratios, id, text).where(f"n_words >= {MIN_WORDS}").select(F.col("likeness").alias("value")), "trusted-likeness")
+    n = known.count()
+    least = exact_rank(known, int(TRUSTED_LOSS * n)) if n else None
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     return (measured(docs, ratios, id, text).withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (F.col("likeness") >= F.lit(float("-inf") if least is None else least))))
