@@ -33,9 +33,9 @@ END = np.int64(0x7E4D0F7E4D0F)
 #: Rank of the start mark.
 START = 1
 #: Tokens that a task counts before it hands its counts on.
-FLUSH_TOKENS = 1 << 21
+FLUSH_TOKENS = 1 << 20
 #: Training tokens for each shard of trigrams, and words for each shard of word data.
-SHARD_TOKENS, SHARD_WORDS = 1 << 21, 1 << 20
+SHARD_TOKENS, SHARD_WORDS = 1 << 20, 1 << 20
 #: A word that occurs more often has its trigrams spread over many shards.
 FREQUENT = 1 << 18
 
@@ -87,6 +87,16 @@ def summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarr
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def _added_up(parts: list[np.ndarray]) -> np.ndarray:
+    """Rows (the two words before, word, n) with the n of equal trigrams summed."""
+    before, word, n = np.concatenate(parts, axis=1)
+    keys = hashed(before, word)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return np.stack([before[order[first]], word[order[first]], np.add.reduceat(n[order], first)])
+
+
 def discounts(times: np.ndarray) -> np.ndarray:
     """What is taken from a count of 0, 1, 2, and 3 or more, given how many counts are 1, 2, 3 and 4."""
     one, two, three, four = map(float, times)
@@ -260,27 +270,33 @@ def train(docs: DataFrame, text: str = "text") -> TrigramModel:
         order = np.argsort(found[1, first], kind="stable")  # neighbours that are alike take less room in the shuffle
         return [*found[:, first[order]], n[order]]
 
-    def merge(table: pa.Table) -> pa.Table:
-        shard, before, word, n = (table[c].to_numpy() for c in ("shard", "before", "word", "n"))
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, kept, size = [], 0, 0
+        for batch in batches:
+            shard = batch["shard"][0].as_py()
+            parts.append(np.stack([batch[c].to_numpy() for c in ("before", "word", "n")]))
+            size += len(batch)
+            if size > 2 * kept + SHARD_TOKENS:  # memory follows the distinct trigrams, however many tasks counted them
+                parts = [_added_up(parts)]
+                kept = size = parts[0].shape[1]
+        before, word, n = _added_up(parts)
         middle, first = before >> 32, before & 0xFFFFFFFF
         pairs, one, follows = np.unique(hashed(middle, word), return_index=True, return_counts=True)
         levels = [_context_totals(hashed(middle[one]), follows), _context_totals(hashed(first, middle), n)]
         contexts, totals = (np.concatenate(x) for x in zip(*levels))
-        about = {"shard": int(shard[0]), "times": [_kinds(follows).tolist(), _kinds(n).tolist()],
+        about = {"shard": shard, "times": [_kinds(follows).tolist(), _kinds(n).tolist()],
                  "grams": _save_table(folder, np.concatenate([pairs, hashed(first, middle, word)]), np.concatenate([follows, n])[:, None])}
-        if shard[0] < half:
+        if shard < half:
             about["contexts"] = _save_table(folder, contexts, totals)
             contexts, totals = contexts[:0], totals[:0]
         words, after = np.unique(word[one], return_counts=True)
         rest, more = pa.nulls(len(contexts), pa.int64()), pa.nulls(len(words), pa.int64())
         columns = {"word": [pa.array(words), rest], "context": [more, pa.array(contexts)], "n": [pa.array(after), pa.array(totals[:, 0])]}
         columns |= {name: [more, pa.array(totals[:, k])] for k, name in enumerate(("ones", "twos", "others"), 1)}
-        return pa.table({name: pa.chunked_array(parts) for name, parts in columns.items()}
-                        | {"about": pa.array([about] + [None] * (len(words) + len(contexts) - 1), ABOUT)})
+        yield pa.record_batch({name: pa.concat_arrays(both) for name, both in columns.items()}
+                              | {"about": pa.array([about] + [None] * (len(words) + len(contexts) - 1), ABOUT)})
 
-    # both groupings keep the first partitioning, so trigrams are shuffled once and summed before Python gathers a shard
-    dealt = _flushed(docs, ["shard", "before", "word", "n"], trigrams_of, count).repartition("shard")
-    merged = stored(dealt.groupBy("shard", "before", "word").agg(F.sum("n").alias("n")).groupBy("shard").applyInArrow(
+    merged = stored(_flushed(docs, ["shard", "before", "word", "n"], trigrams_of, count).groupBy("shard").applyInArrow(
         merge, f"word bigint, context bigint, n bigint, ones bigint, twos bigint, others bigint, about {ABOUT_SQL}"), "trigram-counts")
     about = [r.about for r in merged.where("about is not null").select("about").collect()]
 
