@@ -42,6 +42,16 @@ def test_ids_equal_the_library(name):
     assert [bpe.decode(i).decode() for i in ids] == texts
 
 
+def test_long_unbroken_runs():
+    rng = random.Random(2)
+    texts = ["ab" * 50_000, "a" * 100_001, "".join(rng.choices("etaoinshrdlu", k=100_000)), "é中🙂" * 9000, "=-" * 20_000, " " * 50_000 + "x", "7" * 2049]
+    bpe, want = byte_bpe.load_ranks(rank_file()), library(NAMES[1])
+    ids = bpe.encode(texts)
+    for text, found in zip(texts, ids):
+        assert np.array_equal(np.frombuffer(found, "<u4"), want.encode_ordinary(text)), text[:10]
+        assert bpe.decode(found).decode() == text
+
+
 def test_documents(spark):
     tables, want = tables_dir("odd"), library(NAMES[1])
     got = {r.doc_id: tuple(r)[1:] for r in byte_bpe.document_round_trip(spark, tables).collect()}

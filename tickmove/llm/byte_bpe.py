@@ -4,14 +4,19 @@ The distinct words of a batch of texts are laid out in matrices of similar lengt
 one word a row. In each round every row merges its leftmost pair of lowest rank; the
 matrix then loses a column, and rows without a pair left leave it. Pairs are found
 in a hash table held in two arrays.
+
+A word of thousands of bytes would take as many rounds over as many columns, so it makes
+the same merges in the same order from a heap: its time grows about as its length does.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +32,8 @@ SPLIT = regex.compile(SPLIT_PATTERN)
 NONE = np.int32(2**31 - 1)
 #: Cells of a matrix.
 CELLS = 1 << 20
+#: Words of more bytes are merged by a heap.
+LONG_BYTES = 1 << 11
 #: Words whose ids a worker remembers; longer ones than this many bytes are encoded each time.
 MEMO_WORDS, MEMO_BYTES = 1 << 19, 64
 
@@ -100,9 +107,37 @@ class ByteBPE:
             found[row[before], best[before] - 1] = self.pairs(ids[row[before], best[before] - 1], rank[before])
             found[row[after], best[after]] = self.pairs(rank[after], ids[row[after], best[after] + 1])
 
+    def _long(self, word: bytes) -> bytes:
+        """The ids of one long word. A token is known by its first byte's place, a pair by that of its left token."""
+        size = len(word)
+        after, before = array("q", range(1, size + 1)), array("q", range(-1, size - 1))
+        ranks = array("q", [self.ranks.get(word[i:i + 2], -1) for i in range(size)])
+        ranks[-1] = -1
+        heap = [rank << 40 | i for i, rank in enumerate(ranks) if rank >= 0]
+        heapify(heap)
+        while heap:
+            rank, i = divmod(heappop(heap), 1 << 40)
+            if ranks[i] != rank:  # one of the two has merged with another since
+                continue
+            gone = after[i]
+            end = after[i] = after[gone]
+            ranks[gone] = -1
+            if end < size:
+                before[end] = i
+            for left in (before[i], i) if i else (i,):
+                right = after[left]
+                ranks[left] = self.ranks.get(word[left:after[right]], -1) if right < size else -1
+                if ranks[left] >= 0:
+                    heappush(heap, ranks[left] << 40 | left)
+        out, i = array("I"), 0
+        while i < size:
+            out.append(self.ranks[word[i:after[i]]])
+            i = after[i]
+        return np.array(out, "<u4").tobytes()
+
     def words(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, as little-endian unsigned 32-bit integers."""
-        out = [np.uint32(self.ranks[w]).tobytes() if w in self.ranks else b"" for w in words]
+        out = [np.uint32(self.ranks[w]).tobytes() if w in self.ranks else self._long(w) if len(w) > LONG_BYTES else b"" for w in words]
         sizes = np.array([0 if ids else len(w) for w, ids in zip(words, out)], np.int64)
         order = np.argsort(sizes, kind="stable")
         order = order[sizes[order] > 0]
@@ -158,7 +193,8 @@ def _mapped(docs: DataFrame, source: str, result: str, convert) -> DataFrame:
 def encode(docs: DataFrame, rank_file: str, id: str = "doc_id", text: str = "text") -> DataFrame:
     """(``id``, ids): the ids of every text in order, four little-endian bytes each. Null counts as empty: no ids.
 
-    Special strings are ordinary text. Rows stay as they are, repeated ones too.
+    Special strings are ordinary text. Rows stay as they are, repeated ones too. A long run
+    without a break takes a worker some ten seconds, and about 50 MB, for each million letters.
     """
     return _mapped(docs.select(id, text), text, "ids", lambda texts: load_ranks(rank_file).encode(texts))
 
