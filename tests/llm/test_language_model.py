@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.conftest import tables_dir
@@ -100,3 +101,21 @@ def test_no_training_rows_and_clashing_names(spark):
     model = language_model.train(docs.limit(0))
     assert sorted(map(tuple, language_model.score(docs, model).collect())) == [(0, 3, 0, 0.0, 0.0), (1, 1, 0, 0.0, 0.0)]
     assert language_model.score(docs.limit(0), language_model.train(docs)).count() == 0
+
+
+def test_tables_are_small_and_find_every_key(tmp_path):
+    rng = np.random.default_rng(1)
+    keys = np.unique(rng.integers(-1 << 63, (1 << 63) - 1, 100_000))
+    values = np.arange(len(keys))[:, None] % 200 + 1
+    tables = {3: tuple(language_model._save_table(str(tmp_path), keys, values))}
+    assert sum(file.stat().st_size for file in tmp_path.iterdir()) < 6 * len(keys)
+    asked = rng.permutation(np.concatenate([keys, rng.integers(-1 << 63, (1 << 63) - 1, 10_000)]))
+    place = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    want = np.where(keys[place] == asked, values[place, 0], 0)
+    assert (language_model._find(tables, np.full(len(asked), 3), asked, 1)[:, 0] == want).all()
+    assert not language_model._find(tables, np.full(len(asked), 4), asked, 1).any()
+
+
+def test_blocks_hold_their_rows():
+    rows = np.array([[0, 5, 5, 1 << 40], [9, 0, 1 << 50, 3]])
+    assert (language_model.unpacked(language_model.packed(rows), rows.shape) == rows).all()

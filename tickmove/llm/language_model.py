@@ -4,6 +4,7 @@ Training counts words, then runs of three words, with two passes over the text.
 write the counts as sorted arrays of hashes, in shards of bounded size, to the shared
 folder. Scoring workers map these files into memory and search them, so the model may be
 larger than the memory of any one machine, and no part of it passes through the driver.
+Counts are shuffled as compressed blocks, one for each task's share of a shard.
 
 Words are lower-cased (A-Z) runs of anything but ASCII white space. Every text ends
 with one end token, and its first token follows two start marks.
@@ -38,6 +39,10 @@ FLUSH_TOKENS = 1 << 20
 SHARD_TOKENS, SHARD_WORDS = 1 << 20, 1 << 20
 #: A word that occurs more often has its trigrams spread over many shards.
 FREQUENT = 1 << 18
+#: Bytes of text scored at a time. Each time, most shards are searched once.
+SCORE_BYTES = 4 << 20
+#: Keys that share their first bits in a table, at most on average.
+BUCKET = 16
 
 #: What a task says about its shard: files of n-grams and contexts, and how many trigrams and pairs have a count of one to four.
 ABOUT = pa.struct([("shard", pa.int64()), ("grams", pa.list_(pa.string())), ("contexts", pa.list_(pa.string())),
@@ -87,14 +92,49 @@ def summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarr
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def _added_up(parts: list[np.ndarray]) -> np.ndarray:
-    """Rows (the two words before, word, n) with the n of equal trigrams summed."""
-    before, word, n = np.concatenate(parts, axis=1)
-    keys = hashed(before, word)
+def packed(rows: np.ndarray) -> bytes:
+    """Rows of whole numbers, the first one in rising order, in few bytes."""
+    rows = np.ascontiguousarray(np.concatenate([np.diff(rows[:1], prepend=0), rows[1:]]), np.int64)
+    return pa.compress(rows.view(np.uint8).reshape(*rows.shape, 8).transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(block: bytes, shape: tuple[int, int]) -> np.ndarray:
+    data = np.frombuffer(pa.decompress(block, 8 * shape[0] * shape[1], "zstd"), np.uint8)
+    rows = np.ascontiguousarray(data.reshape(shape[0], 8, shape[1]).transpose(0, 2, 1)).view(np.int64)[:, :, 0]
+    np.cumsum(rows[0], out=rows[0])
+    return rows
+
+
+def _blocks(part: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+    """Each part's number, how many columns of ``rows`` belong to it, and these as a block."""
+    order = np.argsort(part << 32 | rows[0])
+    numbers, first = np.unique(part[order], return_index=True)
+    for number, mine in zip(numbers.tolist(), np.split(order, first[1:]) if len(order) else []):
+        yield number, len(mine), packed(rows[:, mine])
+
+
+def _added_up(parts: list[np.ndarray], names: int) -> np.ndarray:
+    """The parts' rows in one, columns with the same first ``names`` entries summed."""
+    rows = np.concatenate(parts, axis=1)
+    parts.clear()
+    keys = hashed(*rows[:names])
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return np.stack([before[order[first]], word[order[first]], np.add.reduceat(n[order], first)])
+    return np.stack([*(row[order[first]] for row in rows[:names]), *(np.add.reduceat(row[order], first) for row in rows[names:])])
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], names: int, width: int) -> np.ndarray:
+    """What ``_added_up`` makes of all blocks. Memory follows the distinct columns, however many tasks counted them."""
+    parts, kept, size = [], 0, 0
+    for batch in batches:
+        for block, n in zip(batch["block"], batch["size"].to_pylist()):
+            parts.append(unpacked(block.as_buffer(), (width, n)))
+            size += n
+            if size > 2 * kept + SHARD_TOKENS:
+                parts = [_added_up(parts, names)]
+                kept = size = parts[0].shape[1]
+    return _added_up(parts, names)
 
 
 def discounts(times: np.ndarray) -> np.ndarray:
@@ -108,24 +148,26 @@ def discounts(times: np.ndarray) -> np.ndarray:
     return np.array([0, 0.5, 0.75, 0.75])  # too few counts to estimate them
 
 
-def _flushed(docs: DataFrame, columns: list[str], keys_of, count) -> DataFrame:
+def _flushed(docs: DataFrame, columns: str, keys_of, count) -> DataFrame:
     """Counts of what ``keys_of`` finds in the texts, made by ``count`` for some million tokens at a time, before any shuffle."""
+    names = [column.split()[0] for column in columns.split(", ")]
+
     def flush(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for _, texts in text_chunks(batches, "text"):
             held.append(keys_of(texts))
             size += held[-1].shape[-1]
             if size > FLUSH_TOKENS:
-                yield pa.record_batch(list(map(pa.array, count(np.concatenate(held, axis=-1)))), columns)
+                yield pa.record_batch(list(map(pa.array, count(np.concatenate(held, axis=-1)))), names)
                 held, size = [], 0
         if held:
-            yield pa.record_batch(list(map(pa.array, count(np.concatenate(held, axis=-1)))), columns)
+            yield pa.record_batch(list(map(pa.array, count(np.concatenate(held, axis=-1)))), names)
 
-    return docs.select("text").mapInArrow(flush, ", ".join(f"{c} bigint" for c in columns))
+    return docs.select("text").mapInArrow(flush, columns)
 
 
 def _dictionary(docs: DataFrame, folder: str) -> Dictionary:
-    words = stored(_flushed(docs, ["word", "n"], lambda texts: tokens_of(texts)[0], summed).groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    words = stored(_flushed(docs, "word bigint, n bigint", lambda texts: tokens_of(texts)[0], summed).groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     distinct, tokens = words.agg(F.count(F.lit(1)), F.sum("n")).first()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,24 +196,46 @@ def hashed(*ranks: np.ndarray) -> np.ndarray:
 
 
 def _save_table(folder: str, keys: np.ndarray, values: np.ndarray) -> list[str]:
-    """Files of the sorted keys, of the number of each one's row of values, and of the distinct rows, which are few."""
+    """Files of where each bucket of sorted keys starts, of the keys, of the number of each one's row of values, and of the distinct rows, which are few.
+
+    A key's first bits are its bucket, and only the next 32 are kept. So a lookup takes an unknown
+    key for a known one about once in 400 million times.
+    """
     _, first, code = np.unique(hashed(*values.T), return_index=True, return_inverse=True)
-    order = np.argsort(keys)
-    return [arrays.save(folder, x) for x in (keys[order], code[order].astype(np.min_scalar_type(len(first))), values[first].astype(np.int64))]
+    order = np.argsort(keys.view(np.uint64))
+    keys, bits = keys.view(np.uint64)[order], max(1, (len(keys) // BUCKET).bit_length())
+    starts = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+    return [arrays.save(folder, x) for x in (np.append(starts, len(keys)).astype(np.uint32), _tail(keys, bits), code[order].astype(np.min_scalar_type(len(first))),
+                                             values[first].astype(np.int64))]
+
+
+def _tail(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
+
+
+def _places(starts: np.ndarray, tails: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each key in a table, and whether it is there."""
+    bits = (len(starts) - 1).bit_length() - 1
+    bucket, tail = (asked >> np.uint64(64 - bits)).astype(np.int64), _tail(asked, bits)
+    low, size = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
+    end = size.copy()
+    size -= low
+    while (half := size >> 1).any():  # the last key that isn't above the asked one lies in the ``size`` keys from ``low``
+        low += half * (tails[np.minimum(low + half, len(tails) - 1)] <= tail)
+        size -= half
+    return np.minimum(low, len(tails) - 1), (low < end) & (tails[np.minimum(low, len(tails) - 1)] == tail)
 
 
 def _find(tables: dict[int, tuple[str, ...]], shard: np.ndarray, asked: np.ndarray, width: int) -> np.ndarray:
     """The row of values of each key in the table of its shard; zeros if it isn't there."""
     out = np.zeros((len(asked), width), np.int64)
-    order = np.argsort(asked)  # ordered keys are found several times faster
-    order = order[np.argsort(shard[order].astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")]
+    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
     numbers, first = np.unique(shard[order], return_index=True)
     for number, mine in zip(numbers.tolist(), np.split(order, first[1:])):
         if number in tables:
-            keys, codes, rows = tables[number]
-            keys, rows = arrays.load(keys, "i8"), arrays.load(rows, "i8").reshape(-1, width)
-            at = np.minimum(np.searchsorted(keys, asked[mine]), len(keys) - 1)
-            known = keys[at] == asked[mine]
+            starts, tails, codes, rows = tables[number]
+            rows = arrays.load(rows, "i8").reshape(-1, width)
+            at, known = _places(arrays.load(starts, "u4"), arrays.load(tails, "u4"), asked[mine].view(np.uint64))
             out[mine[known]] = rows[arrays.load(codes, np.min_scalar_type(len(rows)).str)[at[known]]]
     return out
 
@@ -201,12 +265,14 @@ def _kinds(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
 
 
-def _context_totals(contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _context_totals(first: np.ndarray, middle: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Distinct contexts, each with the sum of its counts and how many of them are one, two, and three or more."""
-    order = np.argsort(contexts, kind="stable")
-    distinct, first = np.unique(contexts[order], return_index=True)
-    counts = counts[order]
-    return distinct, np.stack([np.add.reduceat(x, first, dtype=np.int64) for x in (counts, counts == 1, counts == 2, counts >= 3)], axis=1)
+    return _added_up([np.stack([middle, first, counts, counts == 1, counts == 2, counts >= 3])], 2)
+
+
+def _context_keys(middle: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Hashes of contexts; one of a single word has 0 as its first."""
+    return np.where(first > 0, hashed(first, middle), hashed(middle))
 
 
 @dataclass
@@ -242,11 +308,11 @@ class TrigramModel:
     def log10(self, rank: np.ndarray, count: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Log probability of every token given the two before it."""
         first, middle, shard = self.shards.trigrams(rank, count, at)
-        chance = self.low(rank)
-        for cut, before in zip(self.cuts, [(middle,), (first, middle)]):
-            context = hashed(*before)
-            n = _find(self.grams, shard, hashed(*before, rank), 1)[:, 0]
-            total, *kinds = _find(self.contexts, self.shards.of_context(shard, context), context, 4).T
+        chance, shard = self.low(rank), np.tile(shard, 2)
+        counts = _find(self.grams, shard, np.concatenate([hashed(middle, rank), hashed(first, middle, rank)]), 1).reshape(2, -1)
+        contexts = np.concatenate([hashed(middle), hashed(first, middle)])
+        totals = _find(self.contexts, self.shards.of_context(shard, contexts), contexts, 4).reshape(2, -1, 4)
+        for cut, n, (total, *kinds) in zip(self.cuts, counts, totals.transpose(0, 2, 1)):
             chance = np.where(total > 0, (n - cut[np.minimum(n, 3)] + cut[1:] @ kinds * chance) / np.maximum(total, 1), chance)
         return np.log10(chance)
 
@@ -263,60 +329,53 @@ def train(docs: DataFrame, text: str = "text") -> TrigramModel:
         hashes, at = tokens_of(texts)
         rank, count = _with_rank(dictionary, hashes)
         first, middle, shard = shards.trigrams(rank, count, at)
-        return np.stack([shard, middle << 32 | first, rank])
+        return np.stack([shard, middle, first, rank])
 
-    def count(found: np.ndarray) -> list[np.ndarray]:
-        _, first, n = np.unique(hashed(found[1], found[2]), return_index=True, return_counts=True)
-        order = np.argsort(found[1, first], kind="stable")  # neighbours that are alike take less room in the shuffle
-        return [*found[:, first[order]], n[order]]
+    def count(found: np.ndarray) -> list[tuple]:
+        _, first, n = np.unique(hashed(*found[1:]), return_index=True, return_counts=True)
+        return list(zip(*_blocks(found[0, first], np.stack([*found[1:, first], n]))))
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, kept, size = [], 0, 0
-        for batch in batches:
-            shard = batch["shard"][0].as_py()
-            parts.append(np.stack([batch[c].to_numpy() for c in ("before", "word", "n")]))
-            size += len(batch)
-            if size > 2 * kept + SHARD_TOKENS:  # memory follows the distinct trigrams, however many tasks counted them
-                parts = [_added_up(parts)]
-                kept = size = parts[0].shape[1]
-        before, word, n = _added_up(parts)
-        middle, first = before >> 32, before & 0xFFFFFFFF
+    def merge(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = key[0].as_py()
+        middle, first, word, n = _gathered(batches, 3, 4)
         pairs, one, follows = np.unique(hashed(middle, word), return_index=True, return_counts=True)
-        levels = [_context_totals(hashed(middle[one]), follows), _context_totals(hashed(first, middle), n)]
-        contexts, totals = (np.concatenate(x) for x in zip(*levels))
         about = {"shard": shard, "times": [_kinds(follows).tolist(), _kinds(n).tolist()],
                  "grams": _save_table(folder, np.concatenate([pairs, hashed(first, middle, word)]), np.concatenate([follows, n])[:, None])}
-        if shard < half:
-            about["contexts"] = _save_table(folder, contexts, totals)
-            contexts, totals = contexts[:0], totals[:0]
         words, after = np.unique(word[one], return_counts=True)
-        rest, more = pa.nulls(len(contexts), pa.int64()), pa.nulls(len(words), pa.int64())
-        columns = {"word": [pa.array(words), rest], "context": [more, pa.array(contexts)], "n": [pa.array(after), pa.array(totals[:, 0])]}
-        columns |= {name: [more, pa.array(totals[:, k])] for k, name in enumerate(("ones", "twos", "others"), 1)}
-        yield pa.record_batch({name: pa.concat_arrays(both) for name, both in columns.items()}
-                              | {"about": pa.array([about] + [None] * (len(words) + len(contexts) - 1), ABOUT)})
-
-    merged = stored(_flushed(docs, ["shard", "before", "word", "n"], trigrams_of, count).groupBy("shard").applyInArrow(
-        merge, f"word bigint, context bigint, n bigint, ones bigint, twos bigint, others bigint, about {ABOUT_SQL}"), "trigram-counts")
+        contexts = np.concatenate([_context_totals(np.zeros_like(one), middle[one], follows), _context_totals(first, middle, n)], axis=1)
+        keys = _context_keys(*contexts[:2])
+        blocks = [("words", *block) for block in _blocks(words // SHARD_WORDS, np.stack([words, after]))]
+        if shard < half:
+            about["contexts"] = _save_table(folder, keys, contexts[2:].T)
+        else:
+            blocks += [("contexts", *block) for block in _blocks(keys % half, contexts)]
+        columns = [pa.array(column) for column in zip(*blocks)]
+        yield pa.record_batch([*columns, pa.array([about] + [None] * (len(blocks) - 1), ABOUT)], ["kind", "part", "size", "block", "about"])
+
+    # as many tasks as there is work for: blocks are too small to tell by their bytes
+    counted = _flushed(docs, "shard bigint, size bigint, block binary", trigrams_of, count).repartition(half, "shard")
+    merged = stored(counted.groupBy("shard").applyInArrow(merge, f"kind string, part bigint, size bigint, block binary, about {ABOUT_SQL}"), "trigram-counts")
     about = [r.about for r in merged.where("about is not null").select("about").collect()]
 
-    def write_contexts(table: pa.Table) -> pa.Table:
-        keys, totals = table["context"].to_numpy(), np.stack([table[c].to_numpy() for c in ("n", "ones", "twos", "others")], axis=1)
-        return pa.table({"shard": [int(keys[0] % half) + half], "files": [_save_table(folder, keys, totals)]})
+    def write_contexts(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contexts = _gathered(batches, 2, 6)
+        files = _save_table(folder, _context_keys(*contexts[:2]), contexts[2:].T)
+        yield pa.RecordBatch.from_pylist([{"shard": key[0].as_py() + half, "files": files}])
 
-    spread = merged.where("context is not null").groupBy("context").agg(*(F.sum(c).alias(c) for c in ("n", "ones", "twos", "others")))
-    spread = spread.groupBy(F.pmod("context", F.lit(half)).alias("part")).applyInArrow(write_contexts, "shard bigint, files array<string>").collect()
-
-    def write(table: pa.Table) -> pa.Table:
-        words, follows = table["word"].to_numpy(), table["follows"].to_numpy()
+    def write(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dense = np.zeros(SHARD_WORDS, np.int64)
-        dense[words % SHARD_WORDS] = follows
-        kinds = [*_kinds(follows).tolist(), int((follows >= 3).sum())]
-        return pa.table({"shard": [int(words[0] // SHARD_WORDS)], "file": [arrays.save(folder, dense)], "kinds": [kinds], "pairs": [int(follows.sum())]})
+        for batch in batches:
+            for block, n in zip(batch["block"], batch["size"].to_pylist()):
+                words, after = unpacked(block.as_buffer(), (2, n))
+                dense[words % SHARD_WORDS] += after  # a block has each word once
+        yield pa.RecordBatch.from_pylist([{"shard": key[0].as_py(), "file": arrays.save(folder, dense), "pairs": int(dense.sum()),
+                                           "kinds": [*_kinds(dense).tolist(), int((dense >= 3).sum())]}])
+
+    def blocks(kind: str) -> DataFrame:
+        return merged.where(F.col("kind") == kind).select("part", "size", "block")
 
-    follows = merged.where("word is not null").groupBy("word").agg(F.sum("n").alias("follows"))
-    dense = follows.groupBy(F.floor(F.col("word") / SHARD_WORDS).alias("part")).applyInArrow(
-        write, "shard bigint, file string, kinds array<bigint>, pairs bigint").collect()
+    spread = blocks("contexts").repartition(half, "part").groupBy("part").applyInArrow(write_contexts, "shard bigint, files array<string>").collect()
+    dense = blocks("words").groupBy("part").applyInArrow(write, "shard bigint, file string, pairs bigint, kinds array<bigint>").collect()
     contexts = {a.shard: tuple(a.contexts) for a in about if a.contexts} | {s.shard: tuple(s.files) for s in spread}
     return TrigramModel(dictionary, shards, {a.shard: tuple(a.grams) for a in about}, contexts, SHARD_WORDS, {d.shard: d.file for d in dense},
                         np.sum([a.times for a in about] or [[[0] * 4] * 2], axis=0), np.sum([d.kinds for d in dense] or [[0] * 5], axis=0),
@@ -334,7 +393,7 @@ def score(docs: DataFrame, model: TrigramModel, id: str = "doc_id", text: str =
     words = model.dictionary
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_chunks(batches, "text"):
+        for rows, texts in text_chunks(batches, "text", SCORE_BYTES):
             hashes, at = tokens_of(texts)
             rank, count = _with_rank(words, hashes)
             base = np.log10((count + 0.5) / (words.tokens + 0.5 * (words.words + 1)))

@@ -42,8 +42,8 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Slices of record batches with about ``CHUNK_BYTES`` of text each (one row at least).
+def text_chunks(batches: Iterable[pa.RecordBatch], text: str, most: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Slices of record batches with about ``most`` bytes of text each (one row at least).
 
     Yields each slice with its text column, nulls as empty strings.
     """
@@ -52,7 +52,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[tuple[
         sizes = pa.compute.binary_length(texts).to_numpy(zero_copy_only=False)
         start, held = 0, 0
         for i, size in enumerate(sizes):
-            if i > start and held + size > CHUNK_BYTES:
+            if i > start and held + size > most:
                 yield batch.slice(start, i - start), texts.slice(start, i - start)
                 start, held = i, 0
             held += size
