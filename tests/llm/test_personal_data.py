@@ -88,3 +88,11 @@ def test_redaction_nulls_and_no_rows(spark):
     assert clean.schema == docs.schema
     assert [r.text for r in clean.orderBy("doc_id").collect()] == [None, "", "write [email] or [ip]!", "x " * 60_000 + "[email]"]
     assert personal_data.find(docs.limit(0), personal_data.learn(docs.limit(0))).count() == 0
+
+
+def test_every_candidate_counts(spark):
+    """Keys made up for the test: more documents than any sample would hold, and each of them is counted."""
+    docs = spark.range(12_000).selectExpr("id as doc_id", "concat('token=ab12cd34ef56ab78 or 12 34 56 78 nr', id % 7) as text")
+    seen = personal_data.patterns(docs).groupBy("kept").sum("n", "y").collect()
+    assert sum(r["sum(n)"] for r in seen) == 24_000 and sum(r["sum(y)"] for r in seen) == 12_000
+    assert 0.15 < next(r["sum(n)"] for r in seen if r.kept) / 24_000 < 0.25

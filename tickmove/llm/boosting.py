@@ -28,24 +28,32 @@ class Trees:
         return 1 / (1 + np.exp(-total))
 
 
-def fit(x: np.ndarray, y: np.ndarray) -> Trees:
-    """Trees that predict the 0/1 labels ``y``; each round fits one to the gradient of the log loss."""
+def fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None) -> Trees:
+    """Trees that predict the 0/1 labels ``y``; each round fits one to the gradient of the log loss.
+
+    A row may stand for ``weight`` equal ones, with the mean of their labels.
+    """
     inner = 2**DEPTH - 1
-    share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
+    weight = np.ones(len(x)) if weight is None else weight
+    share = np.clip(np.average(y, weights=weight), 1e-3, 1 - 1e-3)
     trees = Trees(float(np.log(share / (1 - share))), np.zeros((0, inner), np.int64), np.zeros((0, inner)), np.zeros((0, inner + 1)))
-    options = [np.unique(np.quantile(column, np.linspace(0, 1, CUTS + 1)[:-1])) for column in x.T]
+    levels = list(map(np.unique, x.T))
+    options = [known if len(known) <= CUTS else np.unique(np.quantile(column, np.linspace(0, 1, CUTS + 1)[:-1])) for known, column in zip(levels, x.T)]
+    above = [np.searchsorted(cuts, column) for cuts, column in zip(options, x.T)]  # how many cuts each value exceeds
     for _ in range(ROUNDS):
         p = trees.probability(x)
-        slope, bend = y - p, p * (1 - p)
+        slope, bend = weight * (y - p), weight * p * (1 - p)
         node, feature, cut = np.zeros(len(x), np.int64), np.zeros(inner, np.int64), np.full(inner, np.inf)
 
-        def gain(here: np.ndarray) -> float:
-            return slope[here].sum() ** 2 / (bend[here].sum() + PRIOR)
+        def gains(here: np.ndarray, f: int) -> np.ndarray:
+            """What each cut of a feature gains."""
+            low = [np.cumsum(np.bincount(above[f][here], part[here], len(options[f]) + 1)) for part in (slope, bend)]
+            return sum(s[:-1] ** 2 / (b[:-1] + PRIOR) for s, b in (low, [part[-1] - part for part in low]))
 
         for n in range(inner):
-            here = node == n
-            if here.any():
-                _, feature[n], cut[n] = max((gain(here & (x[:, f] > c)) + gain(here & (x[:, f] <= c)), f, c) for f, cuts in enumerate(options) for c in cuts)
+            here = np.flatnonzero(node == n)
+            if len(here):
+                _, feature[n], cut[n] = max((gain, f, c) for f, cuts in enumerate(options) for gain, c in zip(gains(here, f), cuts))
             node[here] = 2 * n + 1 + (x[here, feature[n]] > cut[n])
         leaf = np.array([RATE * slope[node == n].sum() / (bend[node == n].sum() + PRIOR) for n in range(inner, 2 * inner + 1)])
         trees = Trees(trees.start, np.vstack([trees.features, feature]), np.vstack([trees.cuts, cut]), np.vstack([trees.leaves, leaf]))

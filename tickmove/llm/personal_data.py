@@ -6,6 +6,9 @@ numbers in groups, and long mixed strings such as keys and passwords. Boosted tr
 judge each proposal by its format and context. They learn from weak labels (spans that
 pass a check, or that are introduced as a credential) and never see what made the label.
 The threshold is calibrated on candidates kept from training.
+
+Features are read in steps, so candidates of the same pattern count together: the trees
+learn from every candidate of all texts, and only the counts of patterns leave the workers.
 """
 
 from __future__ import annotations
@@ -21,12 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmove.llm import boosting
-from tickmove.llm.tables import bounded_sample, read_documents, text_chunks
+from tickmove.llm.tables import read_documents, text_chunks
 
-#: Documents whose candidates train the trees, about this many at most.
-FIT_DOCUMENTS = 10_000
-#: Candidates that train the trees and set the threshold, at most; they alone reach the driver.
-FIT_CANDIDATES = 50_000
 #: Share of the redactions that must be right among candidates kept from training.
 PRECISION = 0.98
 
@@ -121,6 +120,19 @@ def features(text: str, span: Span) -> list[float]:
             before in "=:\"'", before.isspace() or not before, after.isspace() or not after, sum(map(str.isdigit, text[max(0, start - 20):start]))]
 
 
+#: Where the steps of each feature end; 15 at most, so that a pattern is one number.
+STEPS = [np.array(ends, float) for ends in (
+    [0], [8, 10, 12, 14, 16, 18, 20, 24, 28, 32, 40, 48, 64, 128], [0, 3, 6, 8, 9, 10, 11, 12, 13, 15, 16, 19, 24], [0, 0.1, 0.25, 0.4, 0.55, 0.7, 0.85, 0.99],
+    [0, 0.25, 0.6], [0, 0.25, 0.5, 0.75], [0.25, 0.5, 0.75], [1, 2, 3, 4, 6], [1, 2, 3, 4, 6, 9, 13], [0, 1, 2, 3], [0, 1, 2, 3], [0, 1, 2, 3],
+    [0], [0], [0], [0, 3, 8])]
+_SHIFTS = np.arange(0, 64, 4, dtype=np.uint64)
+
+
+def steps(x: np.ndarray) -> np.ndarray:
+    """The step that each feature of each candidate is on."""
+    return np.stack([np.searchsorted(ends, column) for ends, column in zip(STEPS, x.T)], axis=1)
+
+
 class Covered:
     """Stretches of a text that are taken, kept in order and apart from each other."""
 
@@ -166,7 +178,7 @@ class Redactor:
         taken = list(map(Covered, out))
         open_ = [(i, c) for i, text in enumerate(texts) for c in candidates(text) if not taken[i].meets(c)]
         if open_:
-            likely = self.trees.probability(np.array([features(texts[i], c) for i, c in open_], float))
+            likely = self.trees.probability(steps(np.array([features(texts[i], c) for i, c in open_], float)))
             for p, (i, (start, end, kind)) in sorted(zip(likely, open_), key=lambda x: (-x[0], x[1])):
                 if p >= self.threshold and not taken[i].meets((start, end, kind)):
                     taken[i].add((start, end, kind))
@@ -184,33 +196,42 @@ class Redactor:
         return "".join(out) + text[past:]
 
 
+def patterns(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(pattern, kept, n, y): how many candidates of all texts have each pattern of steps, and how many of them a positive weak label.
+
+    ``kept`` marks those of the fifth of the documents that is kept from training.
+    """
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_chunks(batches, "text"):
+            found = [(kept, weak_label(t, c, checked), features(t, c)) for kept, t in zip(rows.column(0).to_pylist(), texts.to_pylist())
+                     for proposed in [candidates(t)] if proposed for checked in [Covered(checked_spans(t))] for c in proposed]
+            if found:
+                kept, y, x = map(np.array, zip(*found))
+                keys = np.stack([(steps(x).astype(np.uint64) << _SHIFTS).sum(axis=1, dtype=np.uint64).view(np.int64), kept.astype(np.int64)])
+                (pattern, kept), place, n = np.unique(keys, axis=1, return_inverse=True, return_counts=True)
+                yield pa.record_batch([*map(pa.array, (pattern, kept == 1, n, np.bincount(place.ravel(), y).astype(np.int64)))], ["pattern", "kept", "n", "y"])
+
+    rows = docs.select((F.pmod(F.xxhash64(F.col(id)), F.lit(5)) == 0).alias("kept"), F.col(text).alias("text"))
+    found = rows.mapInArrow(gather, "pattern bigint, kept boolean, n bigint, y bigint")
+    return found.groupBy("pattern", "kept").agg(F.sum("n").alias("n"), F.sum("y").alias("y"))
+
+
 def learn(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Redactor:
-    """Train on up to FIT_CANDIDATES candidates of about FIT_DOCUMENTS documents, chosen by hashes.
+    """Train on the candidates of all documents.
 
     A fifth of the documents is kept from training, with all their candidates, to find the
     threshold. Without enough of both labels, only checked spans count.
     """
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_chunks(batches, "text"):
-            found = [(doc, c[0], c[2] == "secret", weak_label(t, c, checked), features(t, c)) for doc, t in zip(rows.column(0).to_pylist(), texts.to_pylist())
-                     for checked in [Covered(checked_spans(t))] for c in candidates(t)]
-            columns = list(zip(*found)) or [[]] * 5
-            yield pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, (pa.int64(), pa.int64(), pa.bool_(), pa.bool_(), pa.list_(pa.float64())))],
-                                  ["doc", "start", "secret", "y", "x"])
-
-    sample = bounded_sample(docs, FIT_DOCUMENTS, id).select(F.xxhash64(F.col(id)).alias("doc"), F.col(text).alias("text"))
-    seen = sample.mapInArrow(gather, "doc bigint, start bigint, secret boolean, y boolean, x array<double>")
-    seen = seen.orderBy(F.xxhash64("doc", "start", "secret"), "doc", "start", "secret", "y", "x").limit(FIT_CANDIDATES).toPandas()
-    y, kept = seen.y.to_numpy(float), seen.doc.to_numpy(np.int64) % 5 == 0
-    if min(np.sum(y[kept]), np.sum(1 - y[kept]), np.sum(y[~kept]), np.sum(1 - y[~kept])) < 1 or not 5 <= y.sum() <= len(y) - 5:
+    seen = patterns(docs, id, text).toPandas().sort_values(["pattern", "kept"])
+    x = (seen.pattern.to_numpy(np.int64).view(np.uint64)[:, None] >> _SHIFTS & np.uint64(15)).astype(np.int64)
+    kept, n, y = seen.kept.to_numpy(bool), seen.n.to_numpy(np.int64), seen.y.to_numpy(np.int64)
+    if min(y[kept].sum(), (n - y)[kept].sum(), y[~kept].sum(), (n - y)[~kept].sum()) < 1 or min(y.sum(), (n - y).sum()) < 5:
         return Redactor(None, 1.0)
-    x = np.array(seen.x.tolist())
-    trees = boosting.fit(x[~kept], y[~kept])
-    likely = trees.probability(x[kept])
-    order = np.argsort(-likely, kind="stable")
-    right = np.cumsum(y[kept][order]) / np.arange(1, len(order) + 1)
+    trees = boosting.fit(x[~kept], (y / n)[~kept], n[~kept])
+    likely, place = np.unique(-trees.probability(x[kept]), return_inverse=True)
+    right = np.cumsum(np.bincount(place, y[kept])) / np.cumsum(np.bincount(place, n[kept]))
     good = np.flatnonzero(right >= PRECISION)
-    return Redactor(trees, max(0.5, float(likely[order][good[-1]])) if len(good) else 1.0)
+    return Redactor(trees, max(0.5, -float(likely[good[-1]])) if len(good) else 1.0)
 
 
 def find(docs: DataFrame, redactor: Redactor, id: str = "doc_id", text: str = "text") -> DataFrame:
