@@ -30,7 +30,9 @@ from tickmove.llm.tokenizers import encoder, token_bytes
 from tickmove.sources.workspace import fresh_dir
 
 #: Links that a task counts before it hands its counts on.
-FLUSH_LINKS = 1 << 21
+FLUSH_LINKS = 1 << 20
+#: Bytes of text encoded at a time; as lists of numbers, its tokens take many times as much.
+ENCODE_BYTES = 1 << 19
 #: Ids of the first tokenizer whose links are kept together.
 SHARD_IDS = 1 << 11
 #: A link is one number: the first tokenizer's id times this, plus the second one's.
@@ -137,7 +139,7 @@ def encoded(docs: DataFrame, first_file: str, second_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second, spelled = encoder(first_file, True), encoder(second_file, True), (token_bytes(first_file), token_bytes(second_file))
         kind = pa.list_(pa.int32())
-        for rows, texts in text_chunks(batches, "text"):
+        for rows, texts in text_chunks(batches, "text", ENCODE_BYTES):
             spaced = [f" {t}" if t else "" for t in texts.to_pylist()]
             sides = first(spaced), second([t[1:] for t in spaced])
             alike = [all(b"".join(map(s.__getitem__, ids)) == whole for s, ids in zip(spelled, pair)) for *pair, whole in zip(*sides, map(str.encode, spaced))]
