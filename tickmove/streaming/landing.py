@@ -24,13 +24,7 @@ QUARANTINE_SCHEMA = "partition int, offset bigint, key binary, value binary, rej
 
 
 def _write(rows: DataFrame, folder: str, batch_id: int) -> None:
-    (
-        rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(folder)
-    )
+    rows.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
 def start_landing(stream: DataFrame, pairs: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -38,10 +32,14 @@ def start_landing(stream: DataFrame, pairs: DataFrame, out_dir: str, checkpoint_
     reasoned = messages.with_reasons(messages.decode(stream), pairs)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Two writers of one micro-batch: keep what they write, and bytes of rejected messages only.
+        rejection = F.col("reject_reason").isNotNull()
+        batch = batch.select(
+            *messages.TICK_COLUMNS, "reject_reason", *[F.when(rejection, F.col(c)).alias(c) for c in ("key_bytes", "value")]
+        ).persist()
         try:
-            _write(batch.where(F.col("reject_reason").isNull()).select(*messages.TICK_COLUMNS), f"{out_dir}/ticks", batch_id)
-            rejected = batch.where(F.col("reject_reason").isNotNull()).select(
+            _write(batch.where(~rejection).select(*messages.TICK_COLUMNS), f"{out_dir}/ticks", batch_id)
+            rejected = batch.where(rejection).select(
                 "partition", "offset", F.col("key_bytes").alias("key"), "value", "reject_reason"
             )
             _write(rejected, f"{out_dir}/quarantine", batch_id)
