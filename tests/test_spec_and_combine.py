@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tickmove.spec import Hopping
-from tickmove.streaming.state import INPUT_COLUMNS, pane_ends
+from tickmove.streaming.state import BLOCK_PANES, INPUT_COLUMNS, packed_blocks, pane_ends, unpack_blocks
 
 
 def test_settings_are_checked():
@@ -35,3 +35,16 @@ def test_combine_keeps_first_and_last_tick_of_each_pane():
     out = pd.concat(list(pane_ends(Hopping(10, 10))(iter([batch]))))
     assert sorted(out["id"]) == ["i0", "i3", "i4", "i5"]
     assert list(out.columns) == INPUT_COLUMNS
+
+
+def test_a_block_of_ticks_is_one_row_and_stays_exact():
+    spec = Hopping(10, 10)
+    high = Decimal("9999999999999999999.99999999")
+    # made up for the test: ticks of one block in several batches, one in the next block
+    rows = [[("a", "i0", 1_000, high, 0, 5), ("b", None, 1_000, -high, 0, 1)], [("a", "i\u0000\"", 12_000, Decimal("-0.00000001"), 3, 1 << 40)],
+            [("a", "i2", 5_000, Decimal("2"), 0, 6), ("a", "i3", BLOCK_PANES * 10_000, Decimal("3"), 0, 7)]]
+    packed = pd.concat(list(packed_blocks(spec)(pd.DataFrame(batch, columns=INPUT_COLUMNS) for batch in rows)))
+    assert len(packed) == 3
+    ticks = pd.concat(list(unpack_blocks(iter([packed]))))
+    got = sorted(ticks[INPUT_COLUMNS].itertuples(index=False, name=None), key=lambda tick: tick[5])
+    assert got == sorted((row for batch in rows for row in batch), key=lambda tick: tick[5])
