price_move_replay_with_grace: reduce ticks per pane before expanding

Symptom: The replay sorts every tick once for each window that holds it, and spills.
Evidence: With a 1.5 GB heap for six cores (event log, 1.8 million messages) that stage sorts ten rows a tick, peaks at 189 MB in a task and spills 177 MB to disk.
Fix: Ticks are first reduced per pane and the first window that they may still join. Each such row stands for its pane in a run of windows, so windows are put together by pane number, in a hash aggregate.
Effect: at 1 GB of input CPU 908 -> 815 s, shuffle 0.97 -> 1.06 GB, spill 2.15 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 906 -> 503 MB; at 6 GB of input CPU 3959 -> 2563 s, shuffle 3.82 -> 3.56 GB, spill 17.77 -> 0.00 GB, read 3.04 -> 3.04 GB, longest task 54 -> 38 s, peak JVM execution memory of a task 1510 -> 705 MB; with hot keys, at 1 GB of input CPU 1116 -> 661 s, shuffle 0.97 -> 1.06 GB, spill 2.15 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 36 -> 25 s, peak JVM execution memory of a task 906 -> 503 MB.

@@ -32,10 +32,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmove.functions.time import floor_div, last_window_start, window_starts
+from tickmove.functions.time import first_window_start, floor_div, last_window_start, window_starts
 from tickmove.operators import scan
 from tickmove.sources.tables import DIFFERENCE
 from tickmove.spec import Hopping
@@ -307,6 +307,32 @@ def assign_windows(valid: DataFrame, spec: Hopping) -> DataFrame:
     return with_windows(ticks, spec).select("key", "seq", "window_start_ms", "window_end_ms")
 
 
+def _open_windows(kept: DataFrame, closed: Column, spec: Hopping, arrival: Sequence[str]) -> DataFrame:
+    """Per key and window: first and last price of the ticks that joined it, windows ending by ``closed`` being shut.
+
+    A late tick joins the later ones of its windows only, from the start ``since`` on. So ticks are first
+    reduced per pane and ``since``, and each such row, with those of smaller ``since`` put into it,
+    stands for its pane in the windows up to the next one.
+    """
+    oldest_open = (floor_div(closed - F.lit(spec.size_ms), spec.advance_ms) + F.lit(1)) * F.lit(spec.advance_ms)
+    since = F.greatest(first_window_start(F.col("timestamp_ms"), spec), oldest_open).alias("since")
+    tick = F.struct("timestamp_ms", *arrival, "price")
+    parts = kept.groupBy("key", _pane(spec), since).agg(F.min(tick).alias("first"), F.max(tick).alias("last"))
+    # neighbouring panes in one task, so that most of a window is put together before the next shuffle
+    near = parts.withColumn("bucket", scan.bucket_of("pane", scan.PANE_BUCKET)).repartition("key", "bucket")
+    later = Window.partitionBy("key", "bucket", "pane").orderBy("since")
+    so_far = later.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = near.select(
+        "key", "pane", "since", F.lead("since").over(later).alias("next"),
+        F.min("first").over(so_far)["price"].alias("first_price"), F.max("last").over(so_far)["price"].alias("last_price"),
+    )
+    advance = F.lit(spec.advance_ms).cast("long")
+    until = F.coalesce(F.col("next") - advance, last_window_start(F.col("pane") * F.lit(spec.pane_ms), spec))
+    return joined.withColumn("window_start_ms", F.explode(F.sequence("since", until, advance))).groupBy(
+        "key", "window_start_ms"
+    ).agg(F.min_by("first_price", "pane").alias("first_price"), F.max_by("last_price", "pane").alias("last_price"))
+
+
 def price_difference_with_grace(
     timed: DataFrame, spec: Hopping, arrival: Sequence[str] = TICK_ARRIVAL, stream_time_col: str = "stream_time_ms"
 ) -> DataFrame:
@@ -318,15 +344,10 @@ def price_difference_with_grace(
     non-ignored tick before the window (found with a scan-based as-of lookup
     over panes), else the window's first accepted tick.
     """
-    order = F.struct("timestamp_ms", *arrival)
-    open_ = F.col("window_end_ms") > F.col(stream_time_col) - F.lit(spec.grace_ms)
-    pairs = with_windows(timed, spec).where(open_)
-    windows = pairs.groupBy("key", "window_start_ms").agg(
-        F.min_by("price", order).alias("first_price"), F.max_by("price", order).alias("last_price")
-    )
-    newest_end = last_window_start_of(spec) + F.lit(spec.size_ms)
-    kept = timed.where(newest_end > F.col(stream_time_col) - F.lit(spec.grace_ms))
-    panes = kept.groupBy("key", _pane(spec)).agg(F.max_by("price", order).alias("pane_last"))
+    closed = F.col(stream_time_col) - F.lit(spec.grace_ms)
+    kept = timed.where(last_window_start_of(spec) + F.lit(spec.size_ms) > closed)
+    panes = kept.groupBy("key", _pane(spec)).agg(F.max_by("price", F.struct("timestamp_ms", *arrival)).alias("pane_last"))
+    windows = _open_windows(kept, closed, spec, arrival)
     probes = windows.withColumn("pane", floor_div(F.col("window_start_ms"), spec.pane_ms))
     found = scan.as_of_before(panes, probes, ["key"], "pane", ["pane_last"], scan.PANE_BUCKET)
     windows = found.withColumn("baseline", F.coalesce("asof_pane_last", "first_price"))
