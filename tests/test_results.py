@@ -112,3 +112,25 @@ def test_lookups_answer_every_request(spark):
     got = {r.lookup_id: (r.found, r.difference) for r in results.lookup_many(lookups, current).collect()}
     assert got == {1: (True, Decimal(1)), 2: (False, None), 3: (False, None), 4: (False, None),
                    5: (False, None), 6: (True, Decimal(2))}
+
+
+def test_compaction_ends_at_the_newest_batch_with_rows(spark, tmp_path):
+    table = str(tmp_path)
+    for batch_id in range(12):
+        result_store.write_batch(rows(spark, [("a", batch_id, 99, 1, 0)] if batch_id < 3 else []), table, batch_id)
+    assert result_store.compact(spark, table) == 2
+    assert result_store.compact(spark, table) == 2
+    # batches that had no rows may still be written
+    result_store.write_batch(rows(spark, [("a", 0, 99, 7, 0)]), table, 5)
+    assert result_store.compact(spark, table) == 5
+    assert sorted(r.difference for r in result_store.read(spark, table).collect()) == [1, 1, 7]
+
+
+def test_newest_batch_is_found_without_opening_older_ones(spark, tmp_path):
+    for batch_id in range(4):
+        result_store.write_batch(rows(spark, [("a", batch_id, 99, 1, 0)]), str(tmp_path), batch_id)
+    stored = result_store.updates(spark, str(tmp_path))
+    # made up for the test: these files can't be opened as tables
+    for file in (tmp_path / "batches" / "batch_id=0").glob("*.parquet"):
+        file.write_bytes(b"not a table")
+    assert result_store._newest(stored) == 3
